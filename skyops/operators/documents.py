@@ -33,3 +33,31 @@ def extract_link_titles(pages: DataFrame, container: str = "nav", link: str = "a
     texts = candidates.select(F.col(key), _link_texts_udf(container, link)(F.col(html)).alias("_texts"))
     return texts.select(F.col(key), F.posexplode("_texts").alias("link_index", "title")).select(
         key, F.col("link_index").cast("int"), "title")
+
+
+def reconcile_keys(declared: DataFrame, supplied: DataFrame, pair: list[str], key: str = "key",
+                   default: str | None = "default") -> DataFrame:
+    """Per document pair: required keys not supplied, supplied keys not declared, and matches.
+
+    ``declared`` holds ``pair`` columns, ``key`` and, unless ``default`` is
+    None, a default value; a declared key without a default is required.
+    ``supplied`` holds ``pair`` columns and ``key``. Keys compare
+    lower-cased. The result has the ``pair`` columns, the lower-cased
+    ``key`` and ``status``: ``missing`` (required, not supplied),
+    ``undeclared`` (supplied, not declared) or ``matched`` (both). Declared
+    keys with a default that are not supplied give no row.
+
+    Both sides are first made distinct per pair and key, then full-outer
+    joined on the same columns, so the join reuses the partitioning of the
+    two aggregates and a document with many keys spreads over many tasks.
+    """
+    k = F.lower(F.col(key)).alias("key")
+    has_default = F.col(default).isNotNull() if default else F.lit(False)
+    d = (declared.select(*pair, k, has_default.alias("_has_default"))
+                 .groupBy(*pair, "key").agg(F.max("_has_default").alias("_has_default")))
+    s = supplied.select(*pair, k).distinct().withColumn("_supplied", F.lit(True))
+    joined = d.withColumn("_declared", F.lit(True)).join(s, [*pair, "key"], "full_outer")
+    status = (F.when(F.col("_declared").isNull(), F.lit("undeclared"))
+               .when(F.col("_supplied").isNull(), F.when(~F.col("_has_default"), F.lit("missing")))
+               .otherwise(F.lit("matched")))
+    return joined.select(*pair, "key", status.alias("status")).where(F.col("status").isNotNull())

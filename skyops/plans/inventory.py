@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyops.operators import documents as D
 from skyops.operators import inventory as I
 from skyops.session import read_table, run_dir
 
@@ -216,3 +217,39 @@ SELECT subnet_id, string_split(subnet_id, '/')[5] AS resource_group,
        string_split(subnet_id, '/')[-1] AS resource_name
 FROM s
 """
+
+
+def reconcile_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tag keys of each machine in the newest run reconciled with its resource group's tag keys.
+
+    The group declares the tag keys its machines must carry; every declared
+    key is required. A machine's own keys that its group does not declare are
+    reported as undeclared, shared ones as matched; hidden lab keys are left
+    out on both sides. The group table has a fixed size, so Catalyst
+    broadcasts it under its size threshold and sort-merges otherwise.
+    """
+    machines = _newest(spark, tables_dir).select("machine_id", "resource_group", "tags")
+    groups = read_table(spark, tables_dir, "resource_groups").select(
+        F.lower("name").alias("_group"), F.col("tags").alias("_group_tags"))
+    pair = ["machine_id", "resource_group"]
+    declared = (machines.join(groups, F.lower(machines["resource_group"]) == groups["_group"])
+                        .select(*pair, F.explode(F.map_keys("_group_tags")).alias("key"))
+                        .where(~F.col("key").contains(I.HIDDEN_TAG)))
+    supplied = (machines.select(*pair, F.explode(F.map_keys("tags")).alias("key"))
+                        .where(~F.col("key").contains(I.HIDDEN_TAG)))
+    return D.reconcile_keys(declared, supplied, pair, default=None)
+
+
+RECONCILE_KEYS_SQL = NEWEST_RUN_CTE + """,
+d AS (SELECT DISTINCT m.machine_id, m.resource_group, lower(t.k) AS key
+      FROM m JOIN resource_groups g ON lower(m.resource_group) = lower(g.name),
+           unnest(map_keys(g.tags)) AS t(k)
+      WHERE NOT contains(t.k, '-LabUId')),
+s AS (SELECT DISTINCT m.machine_id, m.resource_group, lower(t.k) AS key
+      FROM m, unnest(map_keys(m.tags)) AS t(k)
+      WHERE NOT contains(t.k, '-LabUId'))
+SELECT coalesce(d.machine_id, s.machine_id) AS machine_id, coalesce(d.resource_group, s.resource_group) AS resource_group,
+       coalesce(d.key, s.key) AS key,
+       CASE WHEN d.key IS NULL THEN 'undeclared' WHEN s.key IS NULL THEN 'missing' ELSE 'matched' END AS status
+FROM d FULL OUTER JOIN s ON d.machine_id = s.machine_id AND d.resource_group = s.resource_group AND d.key = s.key
+"""

@@ -93,3 +93,24 @@ def test_map_orders_copies_renames_and_stamps(spark, tmp_path):
     xml = mapped.where("OrderId = '7'").select(X.mapped_order_xml().alias("x")).first().x
     assert xml.startswith(f'<ns0:SAPOrder xmlns:ns0="{X.MAPPED_NAMESPACE}">') and xml.endswith("</ns0:SAPOrder>")
     assert "<ItemId>c-1</ItemId>" in xml and "CustomDetails" not in xml and "ItemDescription" not in xml
+
+
+def test_reconcile_keys_per_pair(spark):
+    declared = spark.createDataFrame(
+        [("p1", "Env", None), ("p1", "team", "core"), ("p1", "Owner", None), ("p1", "owner", None),
+         ("p2", "env", None), ("p3", "x", "d")],
+        "doc string, key string, default string")
+    supplied = spark.createDataFrame(
+        [("p1", "ENV"), ("p1", "extra"), ("p1", "extra"), ("p2", "Env"), ("p4", "lonely")],
+        "doc string, key string")
+    got = sorted(tuple(r) for r in D.reconcile_keys(declared, supplied, ["doc"]).collect())
+    assert got == [("p1", "env", "matched"), ("p1", "extra", "undeclared"), ("p1", "owner", "missing"),
+                   ("p2", "env", "matched"), ("p4", "lonely", "undeclared")]
+    every = sorted(tuple(r) for r in D.reconcile_keys(declared, supplied, ["doc"], default=None).collect())
+    assert ("p1", "team", "missing") in every and ("p3", "x", "missing") in every
+
+
+def test_reconcile_machine_tags_matches_sql(spark, sf001, odd):
+    from skyops.plans import inventory
+    for tables in (sf001, odd):
+        assert assert_same(inventory.reconcile_keys(spark, tables), duck(tables), inventory.RECONCILE_KEYS_SQL) > 0
