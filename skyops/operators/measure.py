@@ -163,3 +163,45 @@ def duplicate_keys(df: DataFrame, keys: Sequence[str], out: str = "occurrences")
 def status_counts(df: DataFrame, by: Sequence[str], out: str = "count") -> DataFrame:
     """Items per status (and any other keys); null statuses form their own group."""
     return df.groupBy(*by).agg(F.count(F.lit(1)).alias(out))
+
+
+def availability_failures(probes: DataFrame, tests: DataFrame, test: str = "test", location: str = "location",
+                          ts: str = "ts", status: str = "status", duration_ms: str = "duration_ms") -> DataFrame:
+    """Periods in which enough locations failed a web availability test.
+
+    ``probes`` holds one result per probe: ``test``, ``location``, ``ts``,
+    ``status`` and ``duration_ms``. ``tests`` describes each test:
+    ``test``, ``expected`` (status), ``timeout_secs``, ``frequency_secs`` and
+    ``failed_location_count``. A probe fails when its status is not the
+    expected one (or is missing) or it ran longer than the timeout (or has no
+    duration). A period is an epoch-aligned bucket of the test's frequency;
+    it is reported when at least ``failed_location_count`` distinct locations
+    failed in it, with its probe, failure and location counts.
+
+    The test table holds one row per configured test, so Catalyst broadcasts
+    it under its size threshold. Probes are reduced to one row per test,
+    period and location first (a partial aggregate before the shuffle), then
+    to one row per period, so a test probed from everywhere never gathers its
+    raw probes in one task.
+    """
+    t = tests.select(F.col(test).alias("_test"), F.col("expected").alias("_expected"),
+                     F.col("timeout_secs").alias("_timeout"), F.col("frequency_secs").alias("_freq"),
+                     F.col("failed_location_count").alias("_needed"))
+    p = probes.join(t, probes[test] == t["_test"])
+    width = F.col("_freq").cast("bigint") * F.lit(1_000_000)
+    us = F.unix_micros(F.col(ts))
+    start = F.timestamp_micros(us - F.pmod(us, width))
+    failed = ~F.coalesce((F.col(status) == F.col("_expected"))
+                         & (F.col(duration_ms) <= F.col("_timeout") * F.lit(1000)), F.lit(False))
+    per_location = (p.where(F.col(ts).isNotNull())
+                     .groupBy(F.col(test), F.col(location), start.alias("period_start"), "_freq", "_needed")
+                     .agg(F.count(F.lit(1)).alias("_probes"), F.count_if(failed).alias("_failures")))
+    per_period = per_location.groupBy(test, "period_start", "_freq", "_needed").agg(
+        F.sum("_probes").alias("probes"),
+        F.sum("_failures").alias("failures"),
+        F.count(F.lit(1)).alias("locations"),
+        F.count_if(F.col("_failures") > 0).alias("failed_locations"))
+    return (per_period.where(F.col("failed_locations") >= F.col("_needed"))
+                      .select(test, "period_start",
+                              (F.col("period_start") + F.make_dt_interval(secs=F.col("_freq"))).alias("period_end"),
+                              "probes", "failures", "locations", "failed_locations"))

@@ -30,3 +30,43 @@ def test_matches_sql(spark, request, which, query, sql):
 
 def test_hot_intervals_has_rows(spark, sf001):
     assert D.sql_dashboard_hot_intervals(spark, sf001).count() > 0
+
+
+def test_availability_failures_matches_brute_force(spark):
+    import datetime as dt
+    from collections import defaultdict
+
+    from skyops.operators import measure as M
+
+    def t(h, m):
+        return dt.datetime(2025, 10, 1, h, m, tzinfo=dt.timezone.utc)
+
+    probes = [("web", "us", t(12, 0), 200, 100), ("web", "eu", t(12, 1), 500, 100),
+              ("web", "ap", t(12, 2), 200, 40000), ("web", "us", t(12, 4), 200, 100),
+              ("web", "us", t(12, 6), 200, 100), ("web", "eu", t(12, 7), 503, 10),
+              ("web", "eu", t(12, 8), None, 10), ("web", "ap", t(12, 9), 200, None),
+              ("api", "us", t(12, 0), 204, 5), ("api", "us", t(13, 0), 200, 5),
+              ("gone", "us", t(12, 0), 500, 5), ("web", "us", None, 500, 5)]
+    tests = [("web", 200, 30, 300, 2), ("api", 200, 1, 3600, 1)]
+    got = sorted((r.test, r.period_start.replace(tzinfo=None), r.probes, r.failures, r.locations, r.failed_locations)
+                 for r in M.availability_failures(
+                     spark.createDataFrame(probes, "test string, location string, ts timestamp, status int, duration_ms int"),
+                     spark.createDataFrame(tests, "test string, expected int, timeout_secs int, frequency_secs int, "
+                                                  "failed_location_count int")).collect())
+    conf = {name: (exp, tmo, freq, need) for name, exp, tmo, freq, need in tests}
+    cells = defaultdict(lambda: defaultdict(list))
+    for name, loc, ts, status, ms in probes:
+        if name not in conf or ts is None:
+            continue
+        exp, tmo, freq, need = conf[name]
+        epoch = int(ts.timestamp())
+        start = dt.datetime.fromtimestamp(epoch - epoch % freq, dt.timezone.utc).replace(tzinfo=None)
+        cells[(name, start)][loc].append(status != exp or ms is None or ms > tmo * 1000)
+    want = []
+    for (name, start), locs in cells.items():
+        failed = sum(1 for f in locs.values() if any(f))
+        if failed >= conf[name][3]:
+            want.append((name, start, sum(len(f) for f in locs.values()), sum(sum(f) for f in locs.values()),
+                         len(locs), failed))
+    assert got == sorted(want)
+    assert [g[0] for g in got].count("web") == 2
