@@ -61,3 +61,61 @@ def reconcile_keys(declared: DataFrame, supplied: DataFrame, pair: list[str], ke
                .when(F.col("_supplied").isNull(), F.when(~F.col("_has_default"), F.lit("missing")))
                .otherwise(F.lit("matched")))
     return joined.select(*pair, "key", status.alias("status")).where(F.col("status").isNotNull())
+
+
+# Text that looks like an HTML element: '<', a letter, then a later '>'.
+HTML_PATTERN = r"(?i)<[a-z][\s\S]*>"
+AUDIT_CHECKS = ["invalid_json", "html_in_description", "update_not_in_past", "missing_parameters",
+                "parameter_without_value"]
+
+
+def _defined(json_text, field: str):
+    value = F.get_json_object(json_text, f"$.{field}")
+    return value.isNotNull() & (value != "")
+
+
+def audit_json_documents(docs: DataFrame, now, key: str = "doc_id", kind: str = "kind",
+                         text: str = "text") -> DataFrame:
+    """One row per violation found in template documents: ``key``, ``kind``, ``check``, ``detail``.
+
+    Every document must be valid JSON (``invalid_json``). A ``metadata``
+    document must have no HTML element in its ``description``
+    (``html_in_description``, detail: the first tag) and a ``dateUpdated``
+    strictly before ``now`` (``update_not_in_past``; a missing or unreadable
+    date fails too, detail: the text). A ``parameters`` document needs a
+    ``parameters`` field (``missing_parameters``) in which each parameter has a
+    non-empty ``value`` or ``reference`` (``parameter_without_value``, detail:
+    the parameter name). Dates without an offset read in the session time zone.
+
+    Each document is checked on its own in one projection that builds its list
+    of violations, then exploded: a narrow map, no shuffle, one scan.
+    """
+    t = F.col(text)
+    valid = F.try_parse_json(t).isNotNull()
+    is_meta = valid & (F.col(kind) == "metadata")
+    is_params = valid & (F.col(kind) == "parameters")
+    desc = F.get_json_object(t, "$.description")
+    updated_text = F.get_json_object(t, "$.dateUpdated")
+    updated = updated_text.try_cast("timestamp")
+    params_text = F.get_json_object(t, "$.parameters")
+    params = F.from_json(params_text, "map<string,string>")
+
+    def violation(check: str, detail=None):
+        return F.struct(F.lit(check).alias("check"), (detail if detail is not None else F.lit(None)).cast("string").alias("detail"))
+
+    singles = F.array(
+        F.when(~valid, violation("invalid_json")),
+        F.when(is_meta & F.coalesce(desc.rlike(HTML_PATTERN), F.lit(False)),
+               violation("html_in_description", F.regexp_extract(desc, r"(?i)(<[a-z][^>]*>?)", 1))),
+        F.when(is_meta & ~F.coalesce(updated < F.lit(now).cast("timestamp"), F.lit(False)),
+               violation("update_not_in_past", updated_text)),
+        F.when(is_params & (params_text.isNull() | params_text.isin("false", "0", "")),
+               violation("missing_parameters")),
+    )
+    per_parameter = F.transform(
+        F.filter(F.map_entries(params), lambda e: ~(_defined(e["value"], "value") | _defined(e["value"], "reference"))),
+        lambda e: violation("parameter_without_value", e["key"]))
+    found = F.concat(F.filter(singles, lambda v: v.isNotNull()),
+                     F.when(is_params & params.isNotNull(), per_parameter).otherwise(F.array().cast("array<struct<check:string,detail:string>>")))
+    listed = docs.select(key, kind, found.alias("_found"))
+    return listed.select(key, kind, F.explode("_found").alias("_v")).select(key, kind, "_v.check", "_v.detail")

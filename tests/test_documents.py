@@ -114,3 +114,29 @@ def test_reconcile_machine_tags_matches_sql(spark, sf001, odd):
     from skyops.plans import inventory
     for tables in (sf001, odd):
         assert assert_same(inventory.reconcile_keys(spark, tables), duck(tables), inventory.RECONCILE_KEYS_SQL) > 0
+
+
+def test_audit_json_documents_reports_each_violation(spark):
+    # Made-up template documents for the test, with one defect of each kind.
+    docs = [(1, "metadata", '{"description": "plain", "dateUpdated": "2025-01-01"}'),
+            (2, "metadata", '{"description": "has <b>bold</b>", "dateUpdated": "2030-01-01"}'),
+            (3, "metadata", '{"description": "a < b and c > d"}'),
+            (4, "parameters", '{"parameters": {"a": {"value": 0}, "b": {"value": ""}, "c": {"reference": {"id": 1}},'
+                              ' "d": "x", "e": {"value": null}, "f": {"value": false}}}'),
+            (5, "parameters", '{"other": 1}'), (6, "parameters", "null"), (7, "metadata", '{"a": 1'),
+            (8, "other", ""), (9, "metadata", None),
+            (10, "metadata", '{"description": "<br/>", "dateUpdated": "not a date"}'),
+            (11, "other", "{'single': 'quotes'}"), (12, "parameters", '{"parameters": {}}'),
+            (13, "metadata", '{"description": "fine", "dateUpdated": "2025-10-14T23:59:59Z"}')]
+    df = spark.createDataFrame(docs, "doc_id int, kind string, text string")
+    now = dt.datetime(2025, 10, 15, tzinfo=dt.timezone.utc)
+    got = sorted(tuple(r) for r in D.audit_json_documents(df, now).collect())
+    assert got == sorted([
+        (2, "metadata", "html_in_description", "<b>"), (2, "metadata", "update_not_in_past", "2030-01-01"),
+        (3, "metadata", "update_not_in_past", None),
+        (4, "parameters", "parameter_without_value", "b"), (4, "parameters", "parameter_without_value", "d"),
+        (4, "parameters", "parameter_without_value", "e"),
+        (5, "parameters", "missing_parameters", None), (6, "parameters", "missing_parameters", None),
+        (7, "metadata", "invalid_json", None), (8, "other", "invalid_json", None), (9, "metadata", "invalid_json", None),
+        (10, "metadata", "html_in_description", "<br/>"), (10, "metadata", "update_not_in_past", "not a date"),
+        (11, "other", "invalid_json", None)])
