@@ -9,6 +9,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, StringType
 
 from skyops.functions.html import link_texts
+from skyops.session import spread_over_cores
 
 
 def _link_texts_udf(container: str, link: str):
@@ -25,11 +26,12 @@ def extract_link_titles(pages: DataFrame, container: str = "nav", link: str = "a
     """One row per link text inside a ``container`` element: ``key``, ``link_index`` (0-based), ``title``.
 
     Pages that cannot hold the container are dropped by a JVM-side text test
-    first, so only candidate pages reach the Python parser, in Arrow batches.
+    first, so only candidate pages reach the Python parser, in Arrow batches;
+    an input of few splits is spread over the cores before parsing.
     The texts come back as one array per page and are exploded with their
     positions; the job is a narrow map with no shuffle.
     """
-    candidates = pages.where(F.instr(F.lower(F.col(html)), f"<{container.lower()}") > 0)
+    candidates = spread_over_cores(pages.where(F.instr(F.lower(F.col(html)), f"<{container.lower()}") > 0))
     texts = candidates.select(F.col(key), _link_texts_udf(container, link)(F.col(html)).alias("_texts"))
     return texts.select(F.col(key), F.posexplode("_texts").alias("link_index", "title")).select(
         key, F.col("link_index").cast("int"), "title")

@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from skyops.session import spread_over_cores
+
 # The order schema shipped with the library, and its target namespace.
 ORDER_XSD = os.path.join(os.path.dirname(__file__), "schemas", "order.xsd")
 ORDER_NAMESPACE = "http://Integration.Order"
@@ -79,9 +81,11 @@ def validate_orders(spark: SparkSession, messages: DataFrame, xsd: str, out: str
     Every message is written once below ``out``, partitioned by ``valid``:
     ``valid=true`` holds the parsed orders, ``valid=false`` the rejected
     messages whole, so they can be inspected or replayed. The written table is
-    read back, which also cuts the lineage for the steps that follow.
+    read back, which also cuts the lineage for the steps that follow. Schema
+    validation is CPU-heavy, so an input of few splits is spread over the
+    cores first.
     """
-    checked = parse_orders(messages, xsd, body=body)
+    checked = parse_orders(spread_over_cores(messages), xsd, body=body)
     (checked.select(key, F.when(~F.col("valid"), F.col(body)).alias("rejected_body"), "order", "valid")
             .write.mode("overwrite").partitionBy("valid").parquet(out))
     return spark.read.parquet(out).withColumn("valid", F.col("valid").cast("boolean"))
