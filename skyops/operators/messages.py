@@ -136,3 +136,29 @@ def mapped_order_xml(root: str = MAPPED_ROOT, namespace: str = MAPPED_NAMESPACE,
     text = F.to_xml(shape, {"rowTag": root})
     opened = F.regexp_replace(text, f"^<{root}>", f'<{prefix}:{root} xmlns:{prefix}="{namespace}">')
     return F.regexp_replace(opened, f"</{root}>$", f"</{prefix}:{root}>")
+
+
+# XPath of each order field, from the root whatever its prefix.
+ORDER_FIELD_PATHS = {
+    "order_number": "/*/Orderheader/OrderNumber",
+    "order_date": "/*/Orderheader/OrderDate",
+    "estimated_delivery_date": "/*/Orderheader/EstimatedDeliveryDate",
+    "item_customer_code": "/*/OrderDetails/ItemCustomerCode",
+}
+
+
+def xml_fields(messages: DataFrame, paths: dict[str, str] = ORDER_FIELD_PATHS, body: str = "body",
+               keep: tuple[str, ...] = ("order_key",)) -> DataFrame:
+    """Promote XPath results to columns: one text column per entry of ``paths``.
+
+    A path that selects nothing gives the empty string, as XPath's string
+    value does. Messages that are not well-formed XML give nulls instead of
+    failing the job: a cheap parse with no schema marks them first, and the
+    XPath expressions run only for the others.
+    """
+    well_formed = F.from_xml(F.col(body), f"{_REJECTED} string", {"mode": "PERMISSIVE",
+                                                                   "columnNameOfCorruptRecord": _REJECTED})
+    checked = messages.withColumn("_ok", F.coalesce(well_formed.isNotNull() & well_formed[_REJECTED].isNull(),
+                                                    F.lit(False)))
+    return checked.select(*keep, *[F.when(F.col("_ok"), F.xpath_string(F.col(body), F.lit(p))).alias(name)
+                                   for name, p in paths.items()])

@@ -20,6 +20,15 @@ def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.valid_requests(L.parse_access_lines(read_table(spark, tables_dir, "access_logs")))
 
 
+def structure_access_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every readable access log line as a typed request row, over all hours.
+
+    Blank lines are skipped; lines with too few fields are left out here and
+    are what the ingestion job quarantines.
+    """
+    return _requests(spark, tables_dir).select(*L.REQUEST_COLUMNS)
+
+
 def count_with_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readable requests per status, plus a 'Total' row holding their sum."""
     requests = _requests(spark, tables_dir).select(F.col("request_status").alias("status"))

@@ -140,3 +140,13 @@ def test_audit_json_documents_reports_each_violation(spark):
         (7, "metadata", "invalid_json", None), (8, "other", "invalid_json", None), (9, "metadata", "invalid_json", None),
         (10, "metadata", "html_in_description", "<br/>"), (10, "metadata", "update_not_in_past", "not a date"),
         (11, "other", "invalid_json", None)])
+
+
+def test_xml_fields_reads_paths_and_tolerates_broken_messages(spark):
+    df = spark.createDataFrame(MESSAGES, "order_key bigint, body string")
+    rows = {r.order_key: r for r in X.xml_fields(df).collect()}
+    assert rows[1].order_number == "7" and rows[1].item_customer_code == "c-1"
+    assert rows[1].order_date == "2025-10-01" and rows[1].estimated_delivery_date == "2025-10-08"
+    assert rows[2].order_number == "" and rows[2].order_date == "2025-10-01"
+    assert rows[4].order_number is None and rows[5].order_number is None
+    assert rows[6].order_number == "7"

@@ -126,3 +126,13 @@ def test_syslog_line(spark):
     assert rows[1].log_time.astimezone(dt.timezone.utc) == dt.datetime(2024, 10, 5, 1, 2, 3, tzinfo=dt.timezone.utc)
     assert rows[2].pid is None and rows[2].program == "cron"
     assert rows[3].host is None and rows[4].log_time is None
+
+
+def test_structure_access_logs_covers_every_hour(spark, odd):
+    lines = spark.read.parquet(os.path.join(odd, "access_logs.parquet"))
+    want = Counter(tuple(r[:len(L.REQUEST_COLUMNS)]) for r in brute_requests(lines.collect()))
+    out = P.structure_access_logs(spark, odd)
+    assert out.columns == L.REQUEST_COLUMNS
+    got = Counter(tuple(r) for r in out.select(
+        *[F.col(c).cast("timestamp_ntz") if c == "request_time" else F.col(c) for c in L.REQUEST_COLUMNS]).collect())
+    assert got == want
