@@ -29,7 +29,9 @@ def extract_link_titles(pages: DataFrame, container: str = "nav", link: str = "a
     first, so only candidate pages reach the Python parser, in Arrow batches;
     an input of few splits is spread over the cores before parsing.
     The texts come back as one array per page and are exploded with their
-    positions; the job is a narrow map with no shuffle.
+    positions; the job is a narrow map with no shuffle. Pages vary widely in
+    size, so on a cluster cap the Arrow batches by bytes as well as rows
+    (``spark.sql.execution.arrow.maxBytesPerBatch``, for example 64 MB).
     """
     candidates = spread_over_cores(pages.where(F.instr(F.lower(F.col(html)), f"<{container.lower()}") > 0))
     texts = candidates.select(F.col(key), _link_texts_udf(container, link)(F.col(html)).alias("_texts"))
