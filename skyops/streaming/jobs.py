@@ -259,11 +259,13 @@ def activity_alerts(records: DataFrame, rules: DataFrame) -> DataFrame:
     """Stream-static join of activity records with alert rules.
 
     A rule matches on ``category`` and, when its ``status`` is not null, also
-    on status; matches are exact. The rules table is small and static.
+    on status; matches are exact. The rules table is static configuration:
+    Catalyst broadcasts it when its measured size is under the broadcast
+    threshold and otherwise joins on the category equality by sort-merge.
     """
     r = rules.select(F.col("category").alias("_rc"), F.col("status").alias("_rs"), F.col("rule"))
     cond = (F.col("category") == F.col("_rc")) & (F.col("_rs").isNull() | (F.col("status") == F.col("_rs")))
-    return records.join(F.broadcast(r), cond, "inner").drop("_rc", "_rs")
+    return records.join(r, cond, "inner").drop("_rc", "_rs")
 
 
 # ---------------------------------------------------------------- incremental batch ingestion
