@@ -136,3 +136,11 @@ def test_structure_access_logs_covers_every_hour(spark, odd):
     got = Counter(tuple(r) for r in out.select(
         *[F.col(c).cast("timestamp_ntz") if c == "request_time" else F.col(c) for c in L.REQUEST_COLUMNS]).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("name, sql", [("structure_access_logs", P.STRUCTURE_ACCESS_LOGS_SQL),
+                                       ("count_with_total", P.COUNT_WITH_TOTAL_SQL),
+                                       ("storage_transaction_metrics", P.TRANSACTION_METRICS_SQL)])
+def test_access_log_queries_match_sql(spark, sf001, odd, name, sql):
+    for tables in (sf001, odd):
+        assert assert_same(getattr(P, name)(spark, tables), duck(tables), sql) > 0
