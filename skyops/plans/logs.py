@@ -127,3 +127,8 @@ def access_log_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     now = dt.datetime(2025, 10, 15, 13, 20, tzinfo=dt.timezone.utc)
     return access_log_ingest(spark, read_table(spark, tables_dir, "access_logs"), now,
                              run_dir(spark, "access_log_ingest"))
+
+
+ACCESS_LOG_INGEST_SQL = "WITH " + ACCESS_REQUESTS_CTE + "SELECT " + ", ".join(L.REQUEST_COLUMNS) + """
+FROM requests WHERE regexp_matches(path, '^[^/]+/2025/10/15/1200/')
+"""

@@ -140,7 +140,8 @@ def test_structure_access_logs_covers_every_hour(spark, odd):
 
 @pytest.mark.parametrize("name, sql", [("structure_access_logs", P.STRUCTURE_ACCESS_LOGS_SQL),
                                        ("count_with_total", P.COUNT_WITH_TOTAL_SQL),
-                                       ("storage_transaction_metrics", P.TRANSACTION_METRICS_SQL)])
+                                       ("storage_transaction_metrics", P.TRANSACTION_METRICS_SQL),
+                                       ("access_log_ingest_job", P.ACCESS_LOG_INGEST_SQL)])
 def test_access_log_queries_match_sql(spark, sf001, odd, name, sql):
     for tables in (sf001, odd):
         assert assert_same(getattr(P, name)(spark, tables), duck(tables), sql) > 0
