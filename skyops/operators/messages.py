@@ -147,18 +147,28 @@ ORDER_FIELD_PATHS = {
 }
 
 
+# Joins the XPath values of one message; XML 1.0 text can never contain it.
+_UNIT_SEPARATOR = "\u001f"
+
+
 def xml_fields(messages: DataFrame, paths: dict[str, str] = ORDER_FIELD_PATHS, body: str = "body",
                keep: tuple[str, ...] = ("order_key",)) -> DataFrame:
     """Promote XPath results to columns: one text column per entry of ``paths``.
 
     A path that selects nothing gives the empty string, as XPath's string
-    value does. Messages that are not well-formed XML give nulls instead of
-    failing the job: a cheap parse with no schema marks them first, and the
-    XPath expressions run only for the others.
+    value does. All paths are evaluated in one XPath ``concat`` joined by a
+    character XML text cannot hold, so each message is parsed into a document
+    once, then split. Messages that are not well-formed XML give nulls instead
+    of failing the job: a cheap streaming parse with no schema marks them
+    first, and the XPath runs only for the others.
     """
     well_formed = F.from_xml(F.col(body), f"{_REJECTED} string", {"mode": "PERMISSIVE",
                                                                    "columnNameOfCorruptRecord": _REJECTED})
-    checked = messages.withColumn("_ok", F.coalesce(well_formed.isNotNull() & well_formed[_REJECTED].isNull(),
-                                                    F.lit(False)))
-    return checked.select(*keep, *[F.when(F.col("_ok"), F.xpath_string(F.col(body), F.lit(p))).alias(name)
-                                   for name, p in paths.items()])
+    ok = F.coalesce(well_formed.isNotNull() & well_formed[_REJECTED].isNull(), F.lit(False))
+    names = list(paths)
+    joined = "concat(" + f", '{_UNIT_SEPARATOR}', ".join(f"string({paths[n]})" for n in names) + ")"
+    if len(names) == 1:
+        joined = f"string({paths[names[0]]})"
+    values = F.split(F.when(ok, F.xpath_string(F.col(body), F.lit(joined))), _UNIT_SEPARATOR, -1)
+    checked = messages.select(*keep, values.alias("_values"))
+    return checked.select(*keep, *[F.col("_values")[i].alias(n) for i, n in enumerate(names)])
