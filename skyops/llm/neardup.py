@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyops.llm.graphs import components
@@ -28,18 +28,21 @@ ORDERS, DEPTH = 24, 4
 HASHES = ORDERS * DEPTH
 #: Documents of a region compared in one step.
 CELL = 512
-#: Share of equal hashes below which a pair is not confirmed: four standard deviations under 0.8.
-LEAST_AGREEMENT = 0.64
+#: Hashes of the longer signatures that regions are compared by, and the standard deviations by which
+#: their agreement may fall short of the similarity asked for.
+LONG, DEVIATIONS = 512, 4
+#: Bits of the filter that picks documents in regions out of the texts: 4 MB.
+SLOTS = 1 << 25
 
-_ODD = mix(np.arange(1, HASHES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
-_ADD = mix(np.arange(1001, 1001 + HASHES, dtype=np.uint64)).astype(np.uint32)
+_ODD = mix(np.arange(1, LONG + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
+_ADD = mix(np.arange(1001, 1001 + LONG, dtype=np.uint64)).astype(np.uint32)
 
 
-def _signatures(hashes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+def _signatures(hashes: np.ndarray, firsts: np.ndarray, n: int = HASHES) -> np.ndarray:
     """The smallest value of each hash function over each document's shingles; documents must have some."""
     values = (hashes >> np.uint64(32)).astype(np.uint32)
-    out = np.empty((len(firsts) - 1, HASHES), np.uint32)
-    for k in range(HASHES):
+    out = np.empty((len(firsts) - 1, n), np.uint32)
+    for k in range(n):
         out[:, k] = np.minimum.reduceat(values * _ODD[k] + _ADD[k], firsts[:-1])
     return out
 
@@ -86,16 +89,40 @@ def _distinct(hashes: np.ndarray) -> np.ndarray:
     return hashes[np.append(True, hashes[1:] != hashes[:-1])] if len(hashes) else hashes
 
 
-def _sets(docs: DataFrame, size: int) -> DataFrame:
-    """The full shingle set of each document (``id``, ``text``) as sorted 64-bit hashes."""
+def _slot(id_: str) -> Column:
+    return F.pmod(F.xxhash64(id_), F.lit(SLOTS))
+
+
+def _sets(docs: DataFrame, members: DataFrame, size: int) -> DataFrame:
+    """Full shingle sets (sorted 64-bit hashes) and long signatures of the documents in ``members``.
+
+    A bit for each hashed id of fixed total size says which texts to read, so
+    no text is shuffled; the few others that share a bit do no harm.
+    """
+    slots = members.select((_slot("id") + 1).alias("slot"))
+    bits = np.zeros(SLOTS // 8, np.uint8)
+    for row in slots.groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(
+            F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).toLocalIterator():
+        bits[(row.bucket - 1) * 4096:row.bucket * 4096] = np.frombuffer(row.bits, np.uint8)
+    shared = docs.sparkSession.sparkContext.broadcast(bits)
+
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            slot = batch.column(2).to_numpy()
+            batch = batch.filter(pa.array((shared.value[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)))
             for block in blocks(batch.column(1)):
                 hashes, firsts = shingles(split_words(block, NOT_SPACE), size)
-                own = [_distinct(hashes[a:b]).tobytes() for a, b in zip(firsts[:-1].tolist(), firsts[1:].tolist())]
-                yield pa.RecordBatch.from_arrays([batch.column(0)[block.rows], pa.array(own, pa.binary())], ["id", "set"])
+                full = np.flatnonzero(np.diff(firsts))
+                if not len(full):
+                    continue
+                own = [_distinct(hashes[a:b]).tobytes() for a, b in zip(firsts[full].tolist(), firsts[full + 1].tolist())]
+                signatures = _signatures(hashes, np.append(firsts[full], firsts[-1]), LONG)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0)[block.rows].take(pa.array(full)), pa.array(own, pa.binary()),
+                    _binaries(mix(signatures.astype(np.uint64)).astype(np.uint8))], ["id", "set", "signature"])
 
-    return docs.mapInArrow(build, "id long, set binary")
+    return docs.where("id is not null").select("id", "text", _slot("id").alias("slot")).mapInArrow(
+        build, "id long, set binary, signature binary")
 
 
 def _neighbours(members: DataFrame) -> DataFrame:
@@ -136,13 +163,15 @@ def _runs(batches: Iterable[pa.RecordBatch], keys: int) -> Iterator[pa.RecordBat
     yield from held
 
 
-def _between_groups(members: DataFrame, groups: DataFrame, partners: int | None) -> DataFrame:
+def _between_groups(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int, best: bool) -> DataFrame:
     """Pairs of a region whose signatures agree well enough and whose groups differ.
 
     Documents outside a region's largest group look for partners among all of
-    the region, ``partners`` of them at most if that is given. A crowded region
-    is dealt out in cells of bounded size.
+    the region; with ``best``, only for the most alike. A crowded region is dealt
+    out in cells of bounded size.
     """
+    share = percent / 100
+    least = share - DEVIATIONS * (share * (1 - share) / LONG) ** 0.5
     sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
     named = stage(members.join(groups.join(sizes, "component"), "id", "left").select(
         "region", "id", F.coalesce("component", "id").alias("component"), F.coalesce("size", F.lit(1)).alias("size")),
@@ -160,19 +189,21 @@ def _between_groups(members: DataFrame, groups: DataFrame, partners: int | None)
             .withColumn("role", F.explode(F.when(F.col("seeks"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))))
             .withColumn("row", F.explode(F.when(F.col("role"), every("n")).otherwise(own("n"))))
             .withColumn("column", F.explode(F.when(F.col("role"), own("seekers")).otherwise(every("seekers"))))
-            .join(members.select("id", "signature").dropDuplicates(["id"]), "id")
+            .join(sets.select("id", "signature").dropDuplicates(["id"]), "id")
             .select("region", "row", "column", "role", "id", "component", "signature"))
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out, waiting = [], 0
         for run in _runs(batches, 3):
             role, id_, group = (run.column(k).to_numpy(zero_copy_only=False) for k in (3, 4, 5))
-            signature = np.frombuffer(b"".join(run.column(6).to_pylist()), np.uint16).reshape(len(run), -1)
+            signature = np.frombuffer(b"".join(run.column(6).to_pylist()), np.uint8).reshape(len(run), -1)
             there = np.flatnonzero(~role)
             for seeker in np.flatnonzero(role):
                 agreement = (signature[there] == signature[seeker]).mean(axis=1)
-                found = np.flatnonzero((agreement >= LEAST_AGREEMENT) & (group[there] != group[seeker]))
+                found = np.flatnonzero((agreement >= least) & (group[there] != group[seeker]))
                 if len(found):
+                    if best:
+                        found = found[agreement[found].argmax()][None]
                     out.append((np.full(len(found), id_[seeker]), id_[there[found]], agreement[found]))
                     waiting += len(found)
             if waiting > 1 << 16:
@@ -183,7 +214,7 @@ def _between_groups(members: DataFrame, groups: DataFrame, partners: int | None)
 
     pairs = (rows.repartition("region", "row", "column").sortWithinPartitions("region", "row", "column")
              .mapInArrow(compare, "a long, b long, agreement double"))
-    if partners == 1:
+    if best:
         pairs = pairs.groupBy("a").agg(F.max(F.struct("agreement", "b"))["b"].alias("b"))
     return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
@@ -232,15 +263,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
     after = F.col("order") * (2 * DEPTH) + 2 * DEPTH
     turned = F.concat("signature", "signature")
     members = stage(placed.join(shared, "region").join(classes.select("id", "signature"), "id")
-                    .select("region", "id", "signature", turned.substr(after + 1, F.lit(4 * DEPTH)).alias("rest")), "regions")
-    sets = stage(_sets(plain.join(members.select("id").distinct(), "id", "left_semi"), size), "sets")
-
-    links = stage(_confirmed(_neighbours(members), sets, percent), "links")
-    groups = stage(components(links), "groups")
-    for partners in (1, None):
-        more = stage(_confirmed(_between_groups(members, groups, partners), sets, percent), "links")
-        links = links.union(more)
-        groups = stage(components(groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more)), "groups")
+                    .select("region", "id", turned.substr(after + 1, F.lit(4 * DEPTH)).alias("rest")), "regions")
+    sets = stage(_sets(plain, members, size), "sets")
+
+    groups = stage(components(_confirmed(_neighbours(members), sets, percent)), "groups")
+    for best in (True, False):
+        more = stage(_confirmed(_between_groups(members, groups, sets, percent, best), sets, percent), "links")
+        groups = stage(components(
+            groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more)), "groups")
 
     moved = (classes.join(groups, "id", "left").select("digest", "id", "copies", F.coalesce("component", "id").alias("component_id"))
              .where("copies > 1 or component_id != id").select("digest", "component_id"))
