@@ -156,7 +156,7 @@ class Passages:
         suffixes = SuffixArray(words) if len(words.hashes) and files else None
         marks = np.zeros(len(words.hashes) + 1, np.int64)
         self.items: list[set[str]] = [set() for _ in range(len(block))]
-        self.matches: list[list[dict]] = [[] for _ in range(len(block))]
+        matches: list[set[tuple[int, int]]] = [set() for _ in range(len(block))]
         for file in files if suffixes else []:
             benchmark = _load(file)
             at, window = suffixes.find(benchmark)
@@ -177,7 +177,8 @@ class Passages:
             closes = np.append(opens[1:], len(at)) - 1
             for row, a, b in zip(doc[opens].tolist(), (at[opens] - words.firsts[doc[opens]]).tolist(),
                                  (ends[closes] - at[opens]).tolist()):
-                self.matches[row].append({"first_word": a, "n_words": b})
+                matches[row].add((a, b))
+        self.matches = [[{"first_word": a, "n_words": b} for a, b in sorted(own)] for own in matches]
         covered = np.concatenate([[0], np.cumsum(np.cumsum(marks[:-1]) > 0)])
         self.n_hit = np.diff(covered[words.firsts])
 
