@@ -9,7 +9,6 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, StringType
 
 from skyops.functions.html import link_texts
-from skyops.session import spread_over_cores
 
 
 def _link_texts_udf(container: str, link: str):
@@ -26,14 +25,13 @@ def extract_link_titles(pages: DataFrame, container: str = "nav", link: str = "a
     """One row per link text inside a ``container`` element: ``key``, ``link_index`` (0-based), ``title``.
 
     Pages that cannot hold the container are dropped by a JVM-side text test
-    first, so only candidate pages reach the Python parser, in Arrow batches;
-    an input of few splits is spread over the cores before parsing.
+    first, so only candidate pages reach the Python parser, in Arrow batches.
     The texts come back as one array per page and are exploded with their
     positions; the job is a narrow map with no shuffle. Pages vary widely in
     size, so on a cluster cap the Arrow batches by bytes as well as rows
     (``spark.sql.execution.arrow.maxBytesPerBatch``, for example 64 MB).
     """
-    candidates = spread_over_cores(pages.where(F.instr(F.lower(F.col(html)), f"<{container.lower()}") > 0))
+    candidates = pages.where(F.instr(F.lower(F.col(html)), f"<{container.lower()}") > 0)
     texts = candidates.select(F.col(key), _link_texts_udf(container, link)(F.col(html)).alias("_texts"))
     return texts.select(F.col(key), F.posexplode("_texts").alias("link_index", "title")).select(
         key, F.col("link_index").cast("int"), "title")
@@ -67,8 +65,8 @@ def reconcile_keys(declared: DataFrame, supplied: DataFrame, pair: list[str], ke
     return joined.select(*pair, "key", status.alias("status")).where(F.col("status").isNotNull())
 
 
-# Text that looks like an HTML element: '<', a letter, then a later '>'.
-HTML_PATTERN = r"(?i)<[a-z][\s\S]*>"
+# A tag of an HTML element: its name, perhaps attributes, and the closing bracket.
+HTML_PATTERN = r"</?[A-Za-z][A-Za-z0-9-]*(?:\s[^<>]*)?/?>"
 AUDIT_CHECKS = ["invalid_json", "html_in_description", "update_not_in_past", "missing_parameters",
                 "parameter_without_value"]
 

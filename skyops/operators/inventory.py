@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyops.functions.time import utc_date
+from skyops.functions.time import bucket_start
 
 # Status codes of both deployment models and the power state each one means.
 POWER_STATES = {
@@ -33,11 +33,11 @@ HIDDEN_TAG = "-LabUId"
 def newest_run(machines: DataFrame, ts: str = "run_time") -> DataFrame:
     """Rows of the newest collection run: the latest UTC calendar day of ``ts``.
 
-    The latest day is a scalar subquery (one partial max per task, then one
-    row), evaluated once before the filter runs.
+    The newest time is a scalar subquery (one partial max per task, then one
+    row), evaluated first, so the start of its day is compared in the scan.
     """
-    latest = machines.select(F.max(utc_date(ts))).scalar()
-    return machines.where(utc_date(ts) == latest)
+    newest = machines.select(bucket_start(F.max(ts), 86400)).scalar()
+    return machines.where(F.col(ts) >= newest)
 
 
 def power_state(statuses: str = "statuses") -> Column:
@@ -255,3 +255,52 @@ def fill_empty(df: DataFrame, key: str, hidden: str = "hidden") -> DataFrame:
         for f in df.schema.fields])
     return (df.withColumn(hidden, F.lit(False))
               .unionByName(filler_row.withColumn(hidden, F.lit(True))))
+
+
+UNIT_CODES = {"0": "Bytes", "1": "BytesPerSecond", "2": "CountPerSecond", "3": "Seconds", "4": "Percentage"}
+SEVERITIES = {"Unknown": "0", "Information": "2", "Degraded/Warning": "3", "Minor": "4", "Major": "5",
+              "Critical": "6", "Fatal/NonRecoverable": "7"}
+
+
+def _meaning(code: Column, values: dict[str, str]) -> Column:
+    """What ``code`` stands for, whatever its letter case; null if it is not listed."""
+    known = F.create_map(*[F.lit(x) for k, v in values.items() for x in (k.lower(), v)])
+    return F.try_element_at(known, F.lower(code))
+
+
+def decode_codes(machines: DataFrame, health: DataFrame) -> DataFrame:
+    """Power states of machines, and unit codes and severities of cluster records, as common values.
+
+    One row per machine row and per ``metric`` or ``fault`` record: ``source``,
+    ``item``, ``code`` as stored and ``value``, null for a missing or unlisted code.
+    """
+    state = F.get("statuses", F.size("statuses") - 1)
+    of_machines = machines.select(F.lit("machine").alias("source"), F.col("machine_id").alias("item"),
+                                  state.alias("code"), _meaning(state, POWER_STATES).alias("value"))
+    metric = F.col("record_type") == "metric"
+    unit = F.col("unit_code").cast("string")
+    of_records = health.where(F.col("record_type").isin("metric", "fault")).select(
+        F.col("record_type").alias("source"), F.col("record_id").cast("string").alias("item"),
+        F.when(metric, unit).otherwise(F.col("severity")).alias("code"),
+        F.when(metric, _meaning(unit, UNIT_CODES)).otherwise(_meaning(F.col("severity"), SEVERITIES)).alias("value"))
+    return of_machines.unionByName(of_records)
+
+
+def expand_security_rules(machines: DataFrame, groups: DataFrame) -> DataFrame:
+    """One row per security rule that applies to a machine through one of its network interfaces.
+
+    An interface's ``nsg_id`` names a group whatever its letter case. Rules are
+    listed as they are; none overrides another. Interfaces without a known
+    group, and groups without rules, give no row.
+    """
+    interfaces = machines.select("run_time", "machine_id", F.col("name").alias("machine_name"), F.explode("nics").alias("nic"))
+    interfaces = interfaces.select("run_time", "machine_id", "machine_name", F.col("nic.nic_id").alias("nic_id"),
+                                   F.lower("nic.nsg_id").alias("_group"))
+    named = groups.select(F.lower("nsg_id").alias("_group"), "nsg_id", F.get(F.split("nsg_id", "/"), 4).alias("resource_group"),
+                          "location", "rules")
+    rules = interfaces.join(named, "_group").drop("_group").withColumn("rule", F.explode("rules"))
+    return rules.select("run_time", "machine_id", "machine_name", "nic_id", "nsg_id", "resource_group", "location",
+                        F.col("rule.name").alias("rule_name"),
+                        *(F.col(f"rule.{c}").alias(c) for c in (
+                            "protocol", "source_ports", "destination_ports", "source_prefix", "destination_prefix",
+                            "access", "priority", "direction")))

@@ -160,3 +160,31 @@ def structure_syslog(df: DataFrame, year: int, message: str = "message", type_co
         part(6).cast("int").alias("pid"),
         F.when(part(1).isNotNull(), F.regexp_extract(F.col(message), SYSLOG_PATTERN, 7)).alias("syslog_message"),
     )
+
+
+TRANSACTION_TABLES = "$MetricsMinutePrimaryTransactions"
+METRIC_TOTALS = ("total_requests", "total_billable_requests", "total_ingress", "total_egress")
+METRIC_LATENCIES = ("average_e2e_latency", "average_server_latency")
+METRIC_SHARES = ("percent_success", "percent_throttling_error", "percent_network_error", "percent_timeout_error",
+                 "sas_authorization_error", "percent_authorization_error", "percent_client_other_error",
+                 "percent_server_other_error")
+
+
+def type_transaction_metrics(metrics: DataFrame, start: str, end: str) -> DataFrame:
+    """Typed rows of the per-minute transaction metrics of all users, for keys from ``start`` to ``end``.
+
+    The service is the end of the table's name and ``ts`` the partition key, a
+    UTC minute. Totals are text: anything but a whole number that fits gives
+    null. Latencies are rounded, halves to the even number.
+    """
+    key = F.col("partition_key")
+    tables = [TRANSACTION_TABLES + service for service in ("Blob", "Table", "Queue", "File")]
+    kept = metrics.where((F.col("row_key") == "user;All") & F.col("table_name").isin(tables) & key.between(start, end))
+    total = lambda c: F.regexp_extract(c, r"^\s*([+-]?[0-9]+)\s*$", 1).try_cast("bigint").alias(c)
+    minute = F.when(key.rlike("^[0-9]{8}T[0-9]{4}$"), F.try_to_timestamp(
+        F.concat(key, F.lit("Z")), F.lit("yyyyMMdd'T'HHmmX")))
+    return kept.select(
+        "account", F.substring("table_name", len(TRANSACTION_TABLES) + 1, 5).alias("service"), minute.alias("ts"),
+        *(total(c) for c in METRIC_TOTALS), F.col("availability").cast("float").alias("availability"),
+        *(F.bround(c, 0).try_cast("int").alias(c) for c in METRIC_LATENCIES),
+        *(F.col(c).cast("float").alias(c) for c in METRIC_SHARES))

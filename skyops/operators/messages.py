@@ -12,20 +12,18 @@ so the work is a narrow map over partitions with no shuffle.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from skyops.session import spread_over_cores
-
-# The order schema shipped with the library, and its target namespace.
-ORDER_XSD = os.path.join(os.path.dirname(__file__), "schemas", "order.xsd")
-ORDER_NAMESPACE = "http://Integration.Order"
+ORDER_NAMESPACE = "urn:example:order"
 # Root element and namespace of the mapped message.
-MAPPED_ROOT = "SAPOrder"
-MAPPED_NAMESPACE = "http://Integration.SAPOrder"
+MAPPED_ROOT = "MappedOrder"
+MAPPED_NAMESPACE = "urn:example:mapped-order"
 
 _REJECTED = "_rejected"
 
@@ -45,14 +43,29 @@ MAPPED_COLUMNS = ["OrderId", "ClientId", "ProcessDate", "OrderDate", "EstimatedD
                   "ItemId", "Units", "UnitType"]
 
 
-def ship_schema(spark: SparkSession, xsd_path: str = ORDER_XSD) -> str:
-    """Send a local XSD file to every executor and return the name to validate with.
+def schema_definition(schema: StructType = ORDER_SCHEMA, root: str = "Order",
+                      namespace: str = ORDER_NAMESPACE) -> str:
+    """The XML schema of messages with these elements, each once, in order and outside the root's namespace."""
+    def element(name: str, kind) -> str:
+        if not isinstance(kind, StructType):
+            return f'<element name="{name}" type="string"/>'
+        inner = "".join(element(f.name, f.dataType) for f in kind.fields)
+        return f'<element name="{name}"><complexType><sequence>{inner}</sequence></complexType></element>'
 
-    A schema already in storage every executor reads (for example below the
-    shared checkpoint folder) can be passed to :func:`parse_orders` as is.
-    """
-    spark.sparkContext.addFile(xsd_path)
-    return os.path.basename(xsd_path)
+    return (f'<schema xmlns="http://www.w3.org/2001/XMLSchema" targetNamespace="{namespace}">'
+            f"{element(root, schema)}</schema>")
+
+
+def ship_schema(spark: SparkSession, definition: str | None = None) -> str:
+    """Send an XML schema to every executor and return the name to validate with."""
+    text = definition or schema_definition()
+    name = f"orders-{hashlib.sha256(text.encode()).hexdigest()[:16]}.xsd"
+    folder = os.path.join(SparkFiles.getRootDirectory(), "schemas")
+    os.makedirs(folder, exist_ok=True)
+    with open(os.path.join(folder, name), "w", encoding="utf-8") as out:
+        out.write(text)
+    spark.sparkContext.addFile(os.path.join(folder, name))
+    return name
 
 
 def parse_orders(messages: DataFrame, xsd: str, body: str = "body", out: str = "order",
@@ -82,10 +95,10 @@ def validate_orders(spark: SparkSession, messages: DataFrame, xsd: str, out: str
     ``valid=true`` holds the parsed orders, ``valid=false`` the rejected
     messages whole, so they can be inspected or replayed. The written table is
     read back, which also cuts the lineage for the steps that follow. Schema
-    validation is CPU-heavy, so an input of few splits is spread over the
-    cores first.
+    validation takes much time per message, so deal an input of few, large
+    splits out by its key first.
     """
-    checked = parse_orders(spread_over_cores(messages), xsd, body=body)
+    checked = parse_orders(messages, xsd, body=body)
     (checked.select(key, F.when(~F.col("valid"), F.col(body)).alias("rejected_body"), "order", "valid")
             .write.mode("overwrite").partitionBy("valid").parquet(out))
     return spark.read.parquet(out).withColumn("valid", F.col("valid").cast("boolean"))

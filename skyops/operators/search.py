@@ -12,7 +12,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyops.functions.time import MICROS_PER_SECOND
+from skyops.functions.time import MICROS_PER_SECOND, bucket_start
 
 
 def _and_all(conds: list[Column]) -> Column:
@@ -139,22 +139,13 @@ def last_closed_period(df: DataFrame, ts: str, grain: str, now: Column) -> DataF
     ``[start, end)``. ``daily``: yesterday (UTC). ``quarter_hour``: the previous
     quarter hour as ``(start, end]`` so that consecutive runs never overlap.
     """
-    us = F.unix_micros(now)
-    if grain == "hourly":
-        width = 3600 * MICROS_PER_SECOND
-        end = us - F.pmod(us, F.lit(width))
-        start = end - F.lit(width)
-        return df.where((F.unix_micros(F.col(ts)) >= start) & (F.unix_micros(F.col(ts)) < end))
-    if grain == "daily":
-        width = 86400 * MICROS_PER_SECOND
-        end = us - F.pmod(us, F.lit(width))
-        start = end - F.lit(width)
-        return df.where((F.unix_micros(F.col(ts)) >= start) & (F.unix_micros(F.col(ts)) < end))
-    if grain == "quarter_hour":
-        width = 900 * MICROS_PER_SECOND
-        end = us - F.pmod(us, F.lit(width))
-        start = end - F.lit(width)
-        return df.where((F.unix_micros(F.col(ts)) > start) & (F.unix_micros(F.col(ts)) <= end))
+    seconds = {"hourly": 3600, "daily": 86400, "quarter_hour": 900}.get(grain)
+    if seconds:
+        end = bucket_start(now, seconds)
+        start = bucket_start(F.timestamp_micros(F.unix_micros(end) - 1), seconds)
+        if grain == "quarter_hour":
+            return df.where((F.col(ts) > start) & (F.col(ts) <= end))
+        return df.where((F.col(ts) >= start) & (F.col(ts) < end))
     raise ValueError(f"unknown grain {grain!r}")
 
 

@@ -112,19 +112,23 @@ def apply_outcomes(target: DataFrame, outcomes: DataFrame, keys: Sequence[str],
 
 
 def insert_checked(target: DataFrame, rows: DataFrame, owners: DataFrame, owner_key: str = "subscription_id",
-                   name: str = "name", live: Column | None = None) -> DataFrame:
+                   name: str = "name", live: Column | None = None, order: Sequence[str] = ()) -> DataFrame:
     """Resolve each requested row's owner and decide whether it can be inserted.
 
     The owner is matched on ``owner_key`` ignoring case (the lowest id wins if
     several differ only in case). ``status`` is ``missing_owner`` first, then
-    ``duplicate_name`` when a live row has the same name ignoring case, else
-    ``inserted``.
+    ``duplicate_name`` when a live row, or an earlier request with an owner, has
+    the same name ignoring case, else ``inserted``. Requests come in the order of
+    ``order``, then name and owner.
     """
     own = owners.groupBy(F.lower(F.col(owner_key)).alias("_okey")).agg(F.min("id").alias("owner_id"))
     taken = (target.where(live if live is not None else F.col("state") != "Deleted")
                    .select(F.lower(F.col(name)).alias("_lname")).distinct().withColumn("_taken", F.lit(True)))
     r = rows.join(own, F.lower(F.col(owner_key)) == F.col("_okey"), "left")
     r = r.join(taken, F.lower(F.col(name)) == F.col("_lname"), "left")
+    turn = F.row_number().over(Window.partitionBy(F.lower(F.col(name)), F.col("owner_id").isNull())
+                               .orderBy(*order, name, owner_key))
+    r = r.withColumn("_taken", F.col("_taken").isNotNull() | (turn > 1))
     status = (F.when(F.col("owner_id").isNull(), F.lit("missing_owner"))
                .when(F.col("_taken"), F.lit("duplicate_name")).otherwise(F.lit("inserted")))
     return r.select(*rows.columns, "owner_id", status.alias("status"))
@@ -225,9 +229,6 @@ def assign_capacity(requests: DataFrame, pools: DataFrame, total_free: int, now:
     """
     n = max(int(total_free), 0)
     expiry = F.timestamp_micros(F.unix_micros(now) + F.lit(int(expiry_minutes) * 60_000_000))
-    if n == 0:
-        return requests.select(key, F.lit(None).cast("bigint").alias("pool_id"),
-                               F.lit("rejected").alias("status"), expiry.alias("expiry"))
     served = (requests.select(key).orderBy(key).limit(n)
                       .withColumn("slot", F.row_number().over(Window.orderBy(key))))
     slots = capacity_slots(pools, n)
@@ -235,8 +236,7 @@ def assign_capacity(requests: DataFrame, pools: DataFrame, total_free: int, now:
         key, "pool_id", F.when(F.col("pool_id").isNull(), F.lit("rejected")).otherwise(F.lit("assigned")).alias("status"))
     rest = requests.select(key).join(served.select(key), key, "left_anti").select(
         key, F.lit(None).cast("bigint").alias("pool_id"), F.lit("rejected").alias("status"))
-    return got.unionByName(rest).withColumn(
-        "expiry", F.when(F.col("status") == "assigned", expiry))
+    return got.unionByName(rest).withColumn("expiry", expiry)
 
 
 def take_capacity(pools: DataFrame, assignments: DataFrame) -> DataFrame:

@@ -233,3 +233,31 @@ SELECT server_name, sum(value) AS total,
        list({'bucket_start': bucket_start, 'value': value} ORDER BY bucket_start) AS series
 FROM b GROUP BY 1
 """
+
+
+def regional_revenue_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and number of orders per customer nation and year of the order.
+
+    Lines are summed per order first, so an order counts once without a
+    distinct count over all lines.
+    """
+    line, order, customer, nation, region = (read_table(spark, tables_dir, t) for t in (
+        "lineitem", "orders", "customer", "nation", "region"))
+    revenue = F.coalesce(F.col("l_extendedprice") * (1 - F.col("l_discount")), F.lit(0.0))
+    by_order = line.groupBy(F.col("l_orderkey").alias("o_orderkey")).agg(F.sum(revenue).alias("revenue"))
+    placed = order.where(F.col("o_orderdate").isNotNull()).select("o_orderkey", "o_custkey", F.year("o_orderdate").alias("year"))
+    nations = nation.join(region, F.col("n_regionkey") == F.col("r_regionkey")).select(
+        "n_nationkey", F.col("r_name").alias("region_name"), F.col("n_name").alias("nation_name"))
+    return (by_order.join(placed, "o_orderkey").join(customer, F.col("o_custkey") == F.col("c_custkey"))
+            .join(nations, F.col("c_nationkey") == F.col("n_nationkey"))
+            .groupBy("region_name", "nation_name", "year")
+            .agg(F.count(F.lit(1)).alias("order_count"), F.sum("revenue").cast("double").alias("revenue")))
+
+
+REGIONAL_REVENUE_SQL = """
+SELECT r_name AS region_name, n_name AS nation_name, CAST(year(o_orderdate) AS INTEGER) AS year,
+       count(DISTINCT o_orderkey) AS order_count, coalesce(sum(l_extendedprice * (1 - l_discount)), 0) AS revenue
+FROM lineitem JOIN orders ON l_orderkey = o_orderkey JOIN customer ON o_custkey = c_custkey
+JOIN nation ON c_nationkey = n_nationkey JOIN region ON n_regionkey = r_regionkey
+WHERE o_orderdate IS NOT NULL GROUP BY ALL
+"""

@@ -10,7 +10,9 @@ from skyops.session import read_table
 
 def extract_link_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The navigation link texts of every stored page, in document order."""
-    return D.extract_link_titles(read_table(spark, tables_dir, "pages").select("page_id", "html"), container="nav")
+    # Reading html takes long per byte, so pages are dealt out instead of staying as the files are split.
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "html").repartition("page_id")
+    return D.extract_link_titles(pages, container="nav")
 
 
 # Regular expressions state the result for pages whose navigation markup is

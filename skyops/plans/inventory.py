@@ -253,3 +253,13 @@ SELECT coalesce(d.machine_id, s.machine_id) AS machine_id, coalesce(d.resource_g
        CASE WHEN d.key IS NULL THEN 'undeclared' WHEN s.key IS NULL THEN 'missing' ELSE 'matched' END AS status
 FROM d FULL OUTER JOIN s ON d.machine_id = s.machine_id AND d.resource_group = s.resource_group AND d.key = s.key
 """
+
+
+def decode_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Power states, unit codes and severities of all records, as common values."""
+    return I.decode_codes(read_table(spark, tables_dir, "machines"), read_table(spark, tables_dir, "cluster_health"))
+
+
+def expand_security_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every security rule of every machine's interfaces, for all inventory runs."""
+    return I.expand_security_rules(read_table(spark, tables_dir, "machines"), read_table(spark, tables_dir, "security_groups"))

@@ -132,3 +132,8 @@ def access_log_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 ACCESS_LOG_INGEST_SQL = "WITH " + ACCESS_REQUESTS_CTE + "SELECT " + ", ".join(L.REQUEST_COLUMNS) + """
 FROM requests WHERE regexp_matches(path, '^[^/]+/2025/10/15/1200/')
 """
+
+
+def type_transaction_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed per-minute transaction metrics of September and October 2025."""
+    return L.type_transaction_metrics(read_table(spark, tables_dir, "storage_metrics"), "20250901T0000", "20251031T2359")

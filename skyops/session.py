@@ -32,16 +32,3 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one Parquet table ``<tables_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-
-
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when it has fewer partitions than cores.
-
-    For CPU-heavy per-row work (XML validation, HTML parsing) on an input read
-    as a handful of splits. Large inputs already arrive in many splits and are
-    returned unchanged, so no shuffle is added where the data is big.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

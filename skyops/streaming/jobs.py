@@ -20,7 +20,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (ArrayType, DoubleType, LongType, StringType, StructField, StructType,
                                TimestampType)
 
-from skyops.functions.time import bucket_start
+from skyops.functions.time import bucket_start, utc_date
 
 # ---------------------------------------------------------------- sources and sinks
 
@@ -202,10 +202,29 @@ def scale_signals(stream: DataFrame, upper: float = 50.0, lower: float = 20.0, s
 # ---------------------------------------------------------------- message streams
 
 
-def deliver_once(stream: DataFrame, key: str = "message_id", ts: str = "enqueued",
-                 delay: str = "1 hour") -> DataFrame:
-    """Drop repeated deliveries of a message; state is kept for ``delay`` of event time."""
-    return stream.withWatermark(ts, delay).dropDuplicatesWithinWatermark([key])
+def deliver_once(spark: SparkSession, path: str, deliver: Callable[[DataFrame], DataFrame],
+                 key: str = "message_id", ts: str = "enqueued") -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` sink that delivers each message once, however late it or a repeat arrives.
+
+    ``deliver`` turns new messages into output rows, written below
+    ``path/out``. The keys delivered so far lie below ``path/delivered`` by day
+    of ``ts``. A repeat is identical to its message, so only the days that a
+    micro-batch holds are compared. A retried micro-batch replaces its own files
+    and ignores its earlier attempt.
+    """
+    kind = StructType().add(key, "string").add("batch_id", "long").add("day", "date")
+    # The folder exists before the first micro-batch looks into it.
+    none = spark.createDataFrame([], kind).select(key, "day")
+    none.write.mode("ignore").partitionBy("day").parquet(f"{path}/delivered/batch_id=-1")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        messages = batch.dropDuplicates([key]).withColumn("day", utc_date(ts))
+        before = batch.sparkSession.read.schema(kind).parquet(f"{path}/delivered").where(F.col("batch_id") != batch_id)
+        new = messages.join(before.select(key, "day"), [key, "day"], "left_anti")
+        deliver(new.select(batch.columns)).write.mode("overwrite").parquet(f"{path}/out/batch_id={batch_id}")
+        new.select(key, "day").write.mode("overwrite").partitionBy("day").parquet(f"{path}/delivered/batch_id={batch_id}")
+
+    return write
 
 
 def relay_messages(stream: DataFrame, start_after: Column, body: str = "body") -> DataFrame:

@@ -91,7 +91,7 @@ def test_map_orders_copies_renames_and_stamps(spark, tmp_path):
     other = X.map_orders(checked.where("valid"), now, constants={"ClientId": "42"})
     assert {x.ClientId for x in other.collect()} == {"42"}
     xml = mapped.where("OrderId = '7'").select(X.mapped_order_xml().alias("x")).first().x
-    assert xml.startswith(f'<ns0:SAPOrder xmlns:ns0="{X.MAPPED_NAMESPACE}">') and xml.endswith("</ns0:SAPOrder>")
+    assert xml.startswith(f'<ns0:MappedOrder xmlns:ns0="{X.MAPPED_NAMESPACE}">') and xml.endswith("</ns0:MappedOrder>")
     assert "<ItemId>c-1</ItemId>" in xml and "CustomDetails" not in xml and "ItemDescription" not in xml
 
 
@@ -150,14 +150,3 @@ def test_xml_fields_reads_paths_and_tolerates_broken_messages(spark):
     assert rows[2].order_number == "" and rows[2].order_date == "2025-10-01"
     assert rows[4].order_number is None and rows[5].order_number is None
     assert rows[6].order_number == "7"
-
-
-def test_spread_over_cores_only_widens_narrow_inputs(spark):
-    from skyops.session import spread_over_cores
-    cores = spark.sparkContext.defaultParallelism
-    narrow = spark.range(100).coalesce(1)
-    widened = spread_over_cores(narrow)
-    assert widened.rdd.getNumPartitions() == cores
-    assert sorted(r.id for r in widened.collect()) == list(range(100))
-    wide = spark.range(100).repartition(cores + 3)
-    assert spread_over_cores(wide) is wide
