@@ -75,7 +75,7 @@ def test_availability_failures_matches_brute_force(spark):
 def test_regional_revenue_matches_sql_up_to_the_order_of_addition(spark, sf001, odd):
     for tables in (sf001, odd):
         key = lambda row: tuple(map(str, row[:4]))
-        got = sorted((tuple(r) for r in dashboards.regional_revenue_report(spark, tables).collect()), key=key)
-        want = sorted(duck(tables).execute(dashboards.REGIONAL_REVENUE_SQL).fetchall(), key=key)
+        got = sorted((tuple(r) for r in D.regional_revenue_report(spark, tables).collect()), key=key)
+        want = sorted(duck(tables).execute(D.REGIONAL_REVENUE_SQL).fetchall(), key=key)
         assert [r[:4] for r in got] == [r[:4] for r in want] and len(got) > 0
         assert [r[4] for r in got] == pytest.approx([r[4] for r in want], rel=1e-12)
