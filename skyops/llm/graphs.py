@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 from skyops.llm.store import stage
 
 
-def _state(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node hangs on one smaller node that itself hangs on none."""
+    ends = edges.select(F.col("a").alias("id"), F.lit(1).alias("parents"), F.lit(0).alias("children")).union(
+        edges.select("b", F.lit(0), F.lit(1)))
+    loose = (ends.groupBy("id").agg(F.sum("parents").alias("parents"), F.max("children").alias("children"))
+             .where("parents > 1 or parents = 1 and children = 1"))
+    return loose.agg(F.count("*")).first()[0] == 0
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -21,9 +26,7 @@ def components(links: DataFrame) -> DataFrame:
     """
     edges = stage(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                   .where("a != b").distinct(), "links")
-    before = None
-    while before != (now := _state(edges)):
-        before = now
+    while not _settled(edges):
         both = edges.union(edges.select("b", "a"))
         # Written first, so that a node with very many links is split among tasks in the join.
         least = stage(both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low")), "links")
