@@ -47,6 +47,14 @@ def _signatures(hashes: np.ndarray, firsts: np.ndarray, n: int = HASHES) -> np.n
     return out
 
 
+def _regions(signatures: np.ndarray) -> np.ndarray:
+    """Each document's region in every sorted order: a hash of the order and its first hashes."""
+    out = np.zeros((len(signatures), ORDERS), np.uint64)
+    for k in range(HASHES):
+        out[:, k // DEPTH] = mix(out[:, k // DEPTH] ^ signatures[:, k] ^ np.uint64(k << 32))
+    return out
+
+
 def _binaries(rows: np.ndarray) -> pa.Array:
     size = rows.dtype.itemsize * rows.shape[1]
     fixed = pa.Array.from_buffers(pa.binary(size), len(rows), [None, pa.py_buffer(np.ascontiguousarray(rows))])
@@ -70,8 +78,7 @@ def sketch(docs: DataFrame, size: int, doc_id: str, text: str) -> DataFrame:
                 full = np.flatnonzero(counts)
                 if len(full):
                     signatures[full] = own = _signatures(hashes, np.append(firsts[:-1][full], firsts[-1]))
-                    for k in range(HASHES):
-                        regions[full, k // DEPTH] = mix(regions[full, k // DEPTH] ^ own[:, k] ^ np.uint64(k << 32))
+                    regions[full] = _regions(own)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0)[block.rows], pa.array(counts), _binaries(digests),
                     _binaries(signatures.astype(">u2")),
@@ -94,7 +101,7 @@ def _slot(id_: str) -> Column:
 
 
 def _sets(docs: DataFrame, members: DataFrame, size: int) -> DataFrame:
-    """Full shingle sets (sorted 64-bit hashes) and long signatures of the documents in ``members``.
+    """Full shingle sets (sorted 64-bit hashes), long signatures and regions of the documents in ``members``.
 
     A bit for each hashed id of fixed total size says which texts to read, so
     no text is shuffled; the few others that share a bit do no harm.
@@ -119,10 +126,11 @@ def _sets(docs: DataFrame, members: DataFrame, size: int) -> DataFrame:
                 signatures = _signatures(hashes, np.append(firsts[full], firsts[-1]), LONG)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0)[block.rows].take(pa.array(full)), pa.array(own, pa.binary()),
-                    _binaries(mix(signatures.astype(np.uint64)).astype(np.uint8))], ["id", "set", "signature"])
+                    _binaries(mix(signatures.astype(np.uint64)).astype(np.uint8)), _binaries(_regions(signatures))],
+                    ["id", "set", "signature", "regions"])
 
     return docs.where("id is not null").select("id", "text", _slot("id").alias("slot")).mapInArrow(
-        build, "id long, set binary, signature binary")
+        build, "id long, set binary, signature binary, regions binary")
 
 
 def _neighbours(members: DataFrame) -> DataFrame:
@@ -168,7 +176,8 @@ def _between_groups(members: DataFrame, groups: DataFrame, sets: DataFrame, perc
 
     Documents outside a region's largest group look for partners among all of
     the region; with ``best``, only for the most alike. A crowded region is dealt
-    out in cells of bounded size.
+    out in cells of bounded size. A pair that shares several regions is taken in
+    the first of them, and sets of too different sizes are no pair.
     """
     share = percent / 100
     least = share - DEVIATIONS * (share * (1 - share) / LONG) ** 0.5
@@ -189,18 +198,22 @@ def _between_groups(members: DataFrame, groups: DataFrame, sets: DataFrame, perc
             .withColumn("role", F.explode(F.when(F.col("seeks"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))))
             .withColumn("row", F.explode(F.when(F.col("role"), every("n")).otherwise(own("n"))))
             .withColumn("column", F.explode(F.when(F.col("role"), own("seekers")).otherwise(every("seekers"))))
-            .join(sets.select("id", "signature").dropDuplicates(["id"]), "id")
-            .select("region", "row", "column", "role", "id", "component", "signature"))
+            .join(sets.select("id", "signature", "regions", F.octet_length("set").alias("length")), "id")
+            .select("region", "row", "column", "role", "id", "component", "length", "signature", "regions"))
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out, waiting = [], 0
         for run in _runs(batches, 3):
-            role, id_, group = (run.column(k).to_numpy(zero_copy_only=False) for k in (3, 4, 5))
-            signature = np.frombuffer(b"".join(run.column(6).to_pylist()), np.uint8).reshape(len(run), -1)
-            there = np.flatnonzero(~role)
+            role, id_, group, length = (run.column(k).to_numpy(zero_copy_only=False) for k in (3, 4, 5, 6))
+            signature = np.frombuffer(b"".join(run.column(7).to_pylist()), np.uint8).reshape(len(run), -1)
+            regions = np.frombuffer(b"".join(run.column(8).to_pylist()), np.int64).reshape(len(run), -1)
+            there, here = np.flatnonzero(~role), run.column(0)[0].as_py()
             for seeker in np.flatnonzero(role):
                 agreement = (signature[there] == signature[seeker]).mean(axis=1)
                 found = np.flatnonzero((agreement >= least) & (group[there] != group[seeker]))
+                shorter, longer = (f(length[there[found]], length[seeker]) for f in (np.minimum, np.maximum))
+                first = (regions[there[found]] == regions[seeker]).argmax(axis=1)
+                found = found[(shorter * 100.0 >= longer * float(percent)) & (regions[seeker][first] == here)]
                 if len(found):
                     if best:
                         found = found[agreement[found].argmax()][None]
