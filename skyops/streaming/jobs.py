@@ -17,8 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (ArrayType, DoubleType, LongType, StringType, StructField, StructType,
-                               TimestampType)
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from skyops.functions.time import bucket_start, utc_date
 
@@ -123,80 +122,56 @@ def fired_alerts(updates: DataFrame, op: str, threshold: float) -> DataFrame:
 SIGNAL_SCHEMA = StructType([
     StructField("resource_id", StringType()), StructField("signal_time", TimestampType()),
     StructField("signal", StringType()), StructField("value", DoubleType())])
-_SIGNAL_STATE = StructType([
-    StructField("starts", ArrayType(LongType())), StructField("sums", ArrayType(DoubleType())),
-    StructField("counts", ArrayType(LongType())), StructField("seen", ArrayType(LongType())),
-    StructField("seen_at", ArrayType(LongType())), StructField("last_signal", LongType()),
-    StructField("done_upto", LongType())])
+#: What :func:`bucket_means` returns.
+MEAN_SCHEMA = StructType([
+    StructField("resource_id", StringType()), StructField("start", LongType()), StructField("mean", DoubleType())])
+_SIGNAL_STATE = StructType([StructField("quiet_until", LongType())])
 
 
-def _scale_signal_fn(upper: float, lower: float, size_seconds: int, cooldown_seconds: int):
-    size_us, cool_us = size_seconds * 1_000_000, cooldown_seconds * 1_000_000
-
+def _signals_of_buckets(upper: float, lower: float, quiet_seconds: int):
     def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            st = state.get
-            pending = {s: [sm, c] for s, sm, c in zip(st[0], st[1], st[2])}
-            seen = dict(zip(st[3], st[4]))
-            last_signal, done_upto = st[5], st[6]
-        else:
-            pending, seen, last_signal, done_upto = {}, {}, -1, -(2 ** 62)
-        if not state.hasTimedOut:
-            for pdf in batches:
-                for h, us, v in zip(pdf["row_hash"], pdf["ts_us"], pdf["average"]):
-                    b = int(us) - int(us) % size_us
-                    if b + size_us <= done_upto or int(h) in seen:
-                        continue
-                    seen[int(h)] = b
-                    acc = pending.setdefault(b, [0.0, 0])
-                    acc[0] += float(v)
-                    acc[1] += 1
-        watermark_us = state.getCurrentWatermarkMs() * 1000
+        quiet_until = state.get[0] if state.exists else None
         out = []
-        for b in sorted(pending):
-            if b + size_us > watermark_us:
-                break
-            total, n = pending.pop(b)
-            mean = total / n
+        for start, mean in pd.concat(batches).sort_values("start")[["start", "mean"]].itertuples(index=False):
             kind = "scale_out" if mean > upper else "scale_in" if mean < lower else None
-            quiet = last_signal >= 0 and b < last_signal + size_us + cool_us
-            if kind and not quiet:
-                out.append((key[0], pd.Timestamp(b, unit="us", tz="UTC"), kind, mean))
-                last_signal = b
-            done_upto = b + size_us
-        seen = {h: b for h, b in seen.items() if b in pending}
-        idle = not pending and (last_signal < 0 or watermark_us >= last_signal + 2 * size_us + cool_us)
-        if idle:
-            state.remove()
-        else:
-            starts = sorted(pending)
-            state.update((starts, [pending[s][0] for s in starts], [pending[s][1] for s in starts],
-                          list(seen), list(seen.values()), last_signal, done_upto))
-            nxt = (min(starts) + size_us) if starts else (last_signal + 2 * size_us + cool_us)
-            state.setTimeoutTimestamp(max(nxt // 1000, state.getCurrentWatermarkMs() + 1))
+            if kind and (quiet_until is None or start >= quiet_until):
+                out.append((key[0], pd.Timestamp(start, unit="us", tz="UTC"), kind, mean))
+                quiet_until = int(start) + quiet_seconds * 1_000_000
         if out:
-            yield pd.DataFrame(out, columns=["resource_id", "signal_time", "signal", "value"])
+            state.update((quiet_until,))
+            yield pd.DataFrame(out, columns=SIGNAL_SCHEMA.names)
     return fn
 
 
-def scale_signals(stream: DataFrame, upper: float = 50.0, lower: float = 20.0, size_seconds: int = 300,
-                  cooldown_seconds: int = 60, delay: str = "1 hour", metric: str = "cpu_percent") -> DataFrame:
+def bucket_means(stream: DataFrame, metric: str = "cpu_percent", size_seconds: int = 300,
+                 delay: str = "1 hour", value: str = "average") -> DataFrame:
+    """Per resource and bucket, the final mean of distinct samples of one metric (append mode).
+
+    A bucket comes out once the watermark (``delay`` behind the newest sample
+    time) passes its end. Repeats are dropped by grouping on the whole sample
+    first, which spreads a busy resource over all tasks.
+    """
+    samples = (stream.withWatermark("ts", delay)
+                     .where((F.col("metric_name") == metric) & F.col(value).isNotNull())
+                     .withColumn("row_hash", F.xxhash64(*stream.columns)))
+    once = samples.groupBy(F.window("ts", f"{size_seconds} seconds").alias("bucket"),
+                           "resource_id", value, "row_hash").agg(F.count("*").alias("copies"))
+    return (once.groupBy("bucket", "resource_id").agg(F.avg(value).alias("mean"))
+                .select("resource_id", F.unix_micros("bucket.start").alias("start"), "mean"))
+
+
+def scale_signals(means: DataFrame, upper: float = 50.0, lower: float = 20.0, size_seconds: int = 300,
+                  cooldown_seconds: int = 60) -> DataFrame:
     """Scale-out and scale-in signals per resource, with a quiet period after each signal.
 
-    Samples are bucketed per resource; a bucket is judged once the watermark
-    (``delay`` behind the newest sample time) passes its end, in time order. A
-    mean above ``upper`` signals scale-out, below ``lower`` scale-in; a bucket
-    starting before the previous signal's bucket end plus the cooldown stays
-    quiet. The per-resource state holds only open buckets and the last signal,
-    and is removed once a resource is idle.
+    ``means`` is a stream over the stored output of :func:`bucket_means`, whose
+    buckets arrive in time order. A mean above ``upper`` signals scale-out, below
+    ``lower`` scale-in; a bucket starting before the previous signal's bucket end
+    plus the cooldown stays quiet. The state keeps one number per resource.
     """
-    rows = (stream.withWatermark("ts", delay)
-                  .where((F.col("metric_name") == metric) & F.col("average").isNotNull())
-                  .select("resource_id", "ts", F.unix_micros("ts").alias("ts_us"), "average",
-                          F.xxhash64(*stream.columns).alias("row_hash")))
-    return rows.groupBy("resource_id").applyInPandasWithState(
-        _scale_signal_fn(upper, lower, size_seconds, cooldown_seconds), SIGNAL_SCHEMA, _SIGNAL_STATE,
-        "append", GroupStateTimeout.EventTimeTimeout)
+    return means.groupBy("resource_id").applyInPandasWithState(
+        _signals_of_buckets(upper, lower, size_seconds + cooldown_seconds), SIGNAL_SCHEMA, _SIGNAL_STATE,
+        "append", GroupStateTimeout.NoTimeout)
 
 
 # ---------------------------------------------------------------- message streams
@@ -262,13 +237,17 @@ def prop(name: str, props: str = "properties") -> Column:
 
 
 def capture_columns(stream: DataFrame, interval_seconds: int = 300, ts: str = "enqueued") -> DataFrame:
-    """Messages with the start of their capture interval and a folder label for it."""
+    """Messages with the start of their capture interval and a folder label for it.
+
+    Each micro-batch is dealt out by label, so that an interval's folder gets its
+    files from one task and the folders are written side by side.
+    """
     start = bucket_start(ts, interval_seconds)
     return stream.withColumns({
         "capture_window": start,
         "capture_slot": F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"),
                                                          start.cast("timestamp_ntz")), "yyyyMMddHHmm"),
-    })
+    }).repartition("capture_slot")
 
 
 # ---------------------------------------------------------------- activity alerts
