@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyops.functions.time import bucket_start
+from skyops.functions.time import bucket_start, utc_date
 
 # Status codes of both deployment models and the power state each one means.
 POWER_STATES = {
@@ -48,6 +48,40 @@ def power_state(statuses: str = "statuses") -> Column:
     return F.get(decoded, 0)
 
 
+def run_changes(machines: DataFrame, ts: str = "run_time") -> DataFrame:
+    """What changed from each collection run (a UTC day) to the next.
+
+    One row per later run, machine and change: ``added``, ``removed``, ``size`` or
+    ``power_state``, the last two with the old and new value. Machines are the
+    same whatever the case of their ids; of several rows in a run the latest
+    counts, then the greatest size and power state. One shuffle by machine puts
+    its runs in order, and the list of all runs tells which neighbours are missing.
+    """
+    day = utc_date(ts)
+    runs = machines.select(F.sort_array(F.collect_set(day))).scalar()
+    seen = (machines.where(F.col(ts).isNotNull())
+            .groupBy(F.lower("machine_id").alias("machine_id"), day.alias("day"))
+            .agg(F.max(F.struct(F.col(ts), F.col("size"), power_state().alias("power_state"))).alias("now"))
+            .withColumn("_at", F.array_position(runs, F.col("day")).cast("int")))
+    by_run = Window.partitionBy("machine_id").orderBy("day")
+    steps = seen.withColumns({"_before": F.lag("_at").over(by_run), "_after": F.lead("_at").over(by_run),
+                              "old": F.lag("now").over(by_run), "next_run": F.get(runs, F.col("_at"))})
+    went_on = F.coalesce(F.col("_before") == F.col("_at") - 1, F.lit(False))
+    came_back = F.coalesce(F.col("_after") == F.col("_at") + 1, F.lit(False))
+
+    def change(when: Column, run_day: str, name: str, field: str | None = None) -> Column:
+        old, new = (F.col(f"{side}.{field}") if field else F.lit(None).cast("string") for side in ("old", "now"))
+        return F.when(when, F.struct(F.col(run_day).alias("run_day"), F.lit(name).alias("change"),
+                                     old.alias("old_value"), new.alias("new_value")))
+
+    changes = F.array_compact(F.array(
+        change(~went_on & (F.col("_at") > 1), "day", "added"),
+        change(~came_back & F.col("next_run").isNotNull(), "next_run", "removed"),
+        *(change(went_on & ~F.col(f"old.{f}").eqNullSafe(F.col(f"now.{f}")), "day", f, f) for f in ("size", "power_state"))))
+    return (steps.select("machine_id", F.explode(changes).alias("_c"))
+            .select("_c.run_day", "machine_id", "_c.change", "_c.old_value", "_c.new_value"))
+
+
 def machine_table(machines: DataFrame) -> DataFrame:
     """One row per machine with its decoded power state and counts over its arrays."""
     data_gb = F.aggregate(F.filter("disks", lambda d: d["kind"] == "data"), F.lit(0).cast("bigint"),

@@ -77,7 +77,8 @@ def parse_orders(messages: DataFrame, xsd: str, body: str = "body", out: str = "
     null body is not valid.
     """
     with_rejects = StructType(schema.fields + [StructField(_REJECTED, StringType())])
-    options = {"rowValidationXSDPath": xsd, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _REJECTED}
+    options = {"rowValidationXSDPath": xsd, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _REJECTED,
+               "ignoreSurroundingSpaces": "false"}
     parsed = F.col("_parsed")
     ok = parsed.isNotNull() & parsed[_REJECTED].isNull()
     return (messages
@@ -110,19 +111,21 @@ def rejected_messages(spark: SparkSession, out: str, key: str = "order_key") ->
 
 
 def map_orders(orders: DataFrame, now: dt.datetime, order: str = "order",
-               constants: dict[str, str] | None = None) -> DataFrame:
+               constants: dict[str, str] | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Reshape parsed orders to the downstream order shape.
 
     Copies the order number (as ``OrderId``), both dates, the customer's item
     code (as ``ItemId``), the total (as ``Units``) and the unit type; sets
     ``ClientId`` to a constant (``"1"`` unless ``constants`` says otherwise)
     and stamps ``ProcessDate`` with ``now``. Customer details and the item
-    description are dropped. All values stay text except the stamp.
+    description are dropped. All values stay text except the stamp. Columns
+    named in ``keep`` come first, as they are.
     """
     values = {"ClientId": "1", **(constants or {})}
     o = F.col(order)
     stamp = now.astimezone(dt.timezone.utc) if now.tzinfo else now.replace(tzinfo=dt.timezone.utc)
     return orders.select(
+        *keep,
         o["Orderheader"]["OrderNumber"].alias("OrderId"),
         F.lit(values["ClientId"]).alias("ClientId"),
         F.lit(stamp).cast("timestamp").alias("ProcessDate"),

@@ -98,6 +98,31 @@ FROM m
 """
 
 
+def inventory_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Machines added, removed, resized or in another power state since the run before."""
+    return I.run_changes(_machines(spark, tables_dir))
+
+
+INVENTORY_CHANGES_SQL = f"""
+WITH s AS (SELECT lower(machine_id) AS id, CAST(timezone('UTC', run_time) AS DATE) AS d, run_time, size,
+                  {POWER_STATE_SQL} AS power FROM machines),
+m AS (SELECT * FROM s QUALIFY row_number() OVER (
+        PARTITION BY id, d ORDER BY run_time DESC, size DESC NULLS LAST, power DESC NULLS LAST) = 1),
+r AS (SELECT d, lag(d) OVER (ORDER BY d) AS before FROM (SELECT DISTINCT d FROM m)),
+later AS (SELECT r.d AS run_day, m.* FROM r JOIN m ON m.d = r.d WHERE before IS NOT NULL),
+earlier AS (SELECT r.d AS run_day, m.* FROM r JOIN m ON m.d = r.before),
+p AS (SELECT coalesce(a.run_day, b.run_day) AS run_day, coalesce(a.id, b.id) AS id, a.id AS old_id, b.id AS new_id,
+             a.size AS old_size, b.size AS new_size, a.power AS old_power, b.power AS new_power
+      FROM earlier a FULL JOIN later b ON a.run_day = b.run_day AND a.id = b.id)
+SELECT run_day, id AS machine_id, 'added' AS change, NULL AS old_value, NULL AS new_value FROM p WHERE old_id IS NULL
+UNION ALL SELECT run_day, id, 'removed', NULL, NULL FROM p WHERE new_id IS NULL
+UNION ALL SELECT run_day, id, 'size', old_size, new_size FROM p
+          WHERE old_id = new_id AND old_size IS DISTINCT FROM new_size
+UNION ALL SELECT run_day, id, 'power_state', old_power, new_power FROM p
+          WHERE old_id = new_id AND old_power IS DISTINCT FROM new_power
+"""
+
+
 def flatten_disks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per disk of every inventory row."""
     return I.flatten_disks(_machines(spark, tables_dir)).select(

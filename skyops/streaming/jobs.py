@@ -178,11 +178,12 @@ def scale_signals(means: DataFrame, upper: float = 50.0, lower: float = 20.0, si
 
 
 def deliver_once(spark: SparkSession, path: str, deliver: Callable[[DataFrame], DataFrame],
-                 key: str = "message_id", ts: str = "enqueued") -> Callable[[DataFrame, int], None]:
+                 key: str = "message_id", ts: str = "enqueued",
+                 reject: Callable[[DataFrame], DataFrame] | None = None) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` sink that delivers each message once, however late it or a repeat arrives.
 
     ``deliver`` turns new messages into output rows, written below
-    ``path/out``. The keys delivered so far lie below ``path/delivered`` by day
+    ``path/out``; ``reject`` picks those to set aside below ``path/rejected``. The keys delivered so far lie below ``path/delivered`` by day
     of ``ts``. A repeat is identical to its message, so only the days that a
     micro-batch holds are compared. A retried micro-batch replaces its own files
     and ignores its earlier attempt.
@@ -197,6 +198,8 @@ def deliver_once(spark: SparkSession, path: str, deliver: Callable[[DataFrame],
         before = batch.sparkSession.read.schema(kind).parquet(f"{path}/delivered").where(F.col("batch_id") != batch_id)
         new = messages.join(before.select(key, "day"), [key, "day"], "left_anti")
         deliver(new.select(batch.columns)).write.mode("overwrite").parquet(f"{path}/out/batch_id={batch_id}")
+        if reject:
+            reject(new.select(batch.columns)).write.mode("overwrite").parquet(f"{path}/rejected/batch_id={batch_id}")
         new.select(key, "day").write.mode("overwrite").partitionBy("day").parquet(f"{path}/delivered/batch_id={batch_id}")
 
     return write
@@ -220,6 +223,40 @@ def relay_messages(stream: DataFrame, start_after: Column, body: str = "body") -
     return arrays.unionByName(others)
 
 
+def _readings(body: str) -> Column:
+    """The readings of a JSON body, an object being one and an array one per element; null for any other body."""
+    parsed = f"try_parse_json(`{body}`)"
+    return F.expr(f"""CASE WHEN schema_of_variant({parsed}) LIKE 'ARRAY<%' THEN variant_get({parsed}, '$', 'array<variant>')
+                           WHEN schema_of_variant({parsed}) LIKE 'OBJECT<%' THEN array({parsed}) END""")
+
+
+def unreadable_messages(messages: DataFrame, body: str = "body") -> DataFrame:
+    """Messages whose body is neither empty nor a JSON object or array."""
+    return messages.where((F.trim(body) != "") & _readings(body).isNull())
+
+
+def telemetry_parts(messages: DataFrame, body: str = "body", ts: str = "enqueued") -> DataFrame:
+    """Per device and UTC hour, what these messages add to the temperature figures.
+
+    Readings without a device are left out. Only numbers count as temperatures;
+    text that looks like one doesn't.
+    """
+    read = messages.select(bucket_start(ts, 3600).alias("hour"), F.explode(_readings(body)).alias("_r"))
+    number = F.expr("schema_of_variant(try_variant_get(_r, '$.temp', 'variant')) RLIKE '^(BIGINT|DECIMAL|DOUBLE|FLOAT)'")
+    values = read.select(F.expr("try_variant_get(_r, '$.device', 'string')").alias("device"), "hour",
+                         F.when(number, F.expr("try_variant_get(_r, '$.temp', 'double')")).alias("temp"))
+    return values.where("device IS NOT NULL").groupBy("device", "hour").agg(
+        F.count("*").alias("readings"), F.count("temp").alias("temps"), F.sum("temp").alias("total"),
+        F.min("temp").alias("min_temp"), F.max("temp").alias("max_temp"))
+
+
+def device_telemetry(parts: DataFrame) -> DataFrame:
+    """Hourly readings and temperatures per device from the parts of all micro-batches."""
+    return parts.groupBy("device", "hour").agg(
+        F.sum("readings").alias("readings"), F.min("min_temp").alias("min_temp"), F.max("max_temp").alias("max_temp"),
+        F.try_divide(F.sum("total"), F.sum("temps")).alias("avg_temp"))
+
+
 def route_messages(stream: DataFrame, rules: dict[str, Column], props: str = "properties") -> DataFrame:
     """One row per message and subscription whose filter it passes.
 
