@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text handled at once; working memory is about ten times this.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 #: Byte -> byte, with A-Z lower-cased.
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
