@@ -12,7 +12,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Identifier -> the wordings that count as that sentence.
+#: Identifier -> the wordings that count as that sentence, each without a sentence end inside.
 SENTENCES: dict[str, tuple[str, ...]] = {
     "mit-short": ("Released under the MIT License", "Licensed under the MIT License", "MIT License",
                   "This project is licensed under the MIT License", "SPDX-License-Identifier: MIT"),
@@ -25,9 +25,7 @@ SENTENCES: dict[str, tuple[str, ...]] = {
                    "substantial portions of the Software",),
     "apache-short": ("Licensed under the Apache License, Version 2.0", "SPDX-License-Identifier: Apache-2.0",
                      "Licensed under the Apache License, Version 2.0 (the \"License\")"),
-    "apache-refusal": ("you may not use this file except in compliance with the License",
-                       "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
-                       "except in compliance with the License"),
+    "apache-refusal": ("you may not use this file except in compliance with the License",),
     "bsd-grant": ("Redistribution and use in source and binary forms, with or without modification, are permitted "
                   "provided that the following conditions are met",),
     "bsd-source": ("Redistributions of source code must retain the above copyright notice, this list of conditions "
@@ -39,15 +37,11 @@ SENTENCES: dict[str, tuple[str, ...]] = {
                   "or promote products derived from this software without specific prior written permission",),
     "gpl3-short": ("This work is licensed under the GNU General Public License, version 3",
                    "SPDX-License-Identifier: GPL-3.0-only"),
-    "gpl-free": ("This program is free software", "This program is free software: you can redistribute it and/or modify it "
-                 "under the terms of the GNU General Public License as published by the Free Software Foundation",),
+    "gpl-free": ("This program is free software",),
     "gpl3-version": ("either version 3 of the License, or (at your option) any later version",),
     "gpl2-version": ("either version 2 of the License, or (at your option) any later version",),
     "gpl-terms": ("you can redistribute it and/or modify it under the terms of the GNU General Public License as "
-                  "published by the Free Software Foundation",
-                  "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
-                  "published by the Free Software Foundation, either version 3 of the License, or (at your option) "
-                  "any later version"),
+                  "published by the Free Software Foundation",),
     "mpl": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
             "SPDX-License-Identifier: MPL-2.0"),
     "isc-grant": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
@@ -74,9 +68,7 @@ RULES: tuple[tuple[tuple[str, ...], str], ...] = (
     (("apache-short",), "Apache-2.0"),
     (("gpl-free", "gpl-terms", "gpl3-version"), "GPL-3.0-or-later"),
     (("gpl-free", "gpl-terms", "gpl2-version"), "GPL-2.0-or-later"),
-    (("gpl-free", "gpl3-version"), "GPL-3.0-or-later"),
-    (("gpl-free", "gpl2-version"), "GPL-2.0-or-later"),
-    (("gpl-free", "gpl-terms"), "GPL-3.0-or-later"),
+    (("gpl-free", "gpl-terms"), "GPL"),
     (("gpl3-short",), "GPL-3.0-only"),
     (("mpl",), "MPL-2.0"),
     (("isc-grant",), "ISC"),
@@ -86,10 +78,12 @@ RULES: tuple[tuple[tuple[str, ...], str], ...] = (
     (("cc-by",), "CC-BY-4.0"),
 )
 
-#: Comment marks, list bullets and numbers that open a line.
-_LINE_START = r"(?m)^[ \t]*(?:(?://+|/\*+|\*+/?|#+|;+|--+|\(?[0-9a-z][.)])[ \t]*)+"
-#: The end of a sentence, a clause that licences break at, or a line that the next does not continue.
-_SENTENCE_END = r"[.!?;:]+(?=\s|$)|,(?=\s+either version)|\n(?=\s*[^a-z\s])|\n\s*\n"
+#: Comment marks, list bullets and numbers that open a line; version numbers stay.
+_LINE_START = (r"(?m)^[ \t]*(?:(?://+|/\*+|\*+/?|#+|;+|--+|"
+               r"(?!v\.\s*[0-9])\(?[0-9a-z][.)](?![0-9])(?<!(?i:version)[\s/*#;-]{1,12}[0-9]\.))[ \t]*)+")
+#: The end of a sentence, of an SPDX line or of a paragraph, or a clause that licences break at.
+_SENTENCE_END = (r"(?!(?<=-Identifier):|(?<=\b[vV])\.\s+[0-9])[.!?;:]+(?=\s|$)|,(?=\s+either version)|"
+                 r"(?<=-Identifier:[^\n]{1,60})\n|\n\s*\n")
 
 
 def normalised(sentence: Column) -> Column:
@@ -102,14 +96,27 @@ def _plain(sentence: str) -> str:
     return " ".join(marks.split())
 
 
+def _line_end() -> str:
+    """A line break before anything but a small letter, unless a known sentence goes on there."""
+    inside = set()
+    for wording in (w for wordings in SENTENCES.values() for w in wordings):
+        words = wording.split()
+        for i in (i for i in range(1, len(words)) if not words[i][0].islower()):
+            before, after = (_plain(" ".join(part)).split() for part in (words[max(i - 2, 0):i], words[i:]))
+            inside.add(rf"(?<=\b{r'\W{1,9}'.join(map(re.escape, before))}\W{{1,9}})\W*{re.escape(after[0])}\b")
+    return rf"\n(?=\s*[^a-z\s])(?!(?i:{'|'.join(sorted(inside))}))"
+
+
 def licence_sentences(text: Column) -> Column:
     """Identifiers of the known licence sentences of ``text``, in order."""
     known = F.create_map(*(F.lit(v) for name, wordings in SENTENCES.items() for w in wordings for v in (_plain(w), name)))
     longest = max(len(w) for wordings in SENTENCES.values() for w in wordings) * 2
     shortest = min(len(w) for wordings in SENTENCES.values() for w in wordings)
-    sentences = F.split(F.regexp_replace(text, _LINE_START, ""), _SENTENCE_END)
-    likely = F.filter(sentences, lambda s: F.char_length(s).between(shortest, longest) & F.lower(s).rlike(
-        "licen[sc]e|permi|redistribut|copyright|free software|public domain|version [23]"))
+    telling = lambda s: (F.char_length(s) >= shortest) & F.lower(s).rlike(
+        "licen[sc]e|permi|redistribut|copyright|free software|public domain|version [23]")
+    parts = F.filter(F.split(F.regexp_replace(text, _LINE_START, ""), _SENTENCE_END), telling)
+    sentences = F.flatten(F.transform(parts, lambda part: F.split(part, _line_end())))
+    likely = F.filter(sentences, lambda s: (F.char_length(s) <= longest) & telling(s))
     named = F.transform(likely, lambda s: F.element_at(known, F.regexp_replace(normalised(s), " +", " ")))
     return F.filter(named, lambda name: name.isNotNull())
 
@@ -131,7 +138,7 @@ def scan_licences(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     """The licences that each whole text states.
 
     Columns: ``doc_id``, ``sentences`` (identifiers in order) and ``licences``
-    (SPDX names, sorted). A null or empty text states none; repeated rows all
+    (SPDX names, sorted; ``GPL`` if no version is stated). A null or empty text states none; repeated rows all
     stay; other columns are left out.
     """
     found = docs.select(F.col(doc_id).alias("doc_id"), licence_sentences(F.coalesce(text, F.lit(""))).alias("sentences"))

@@ -212,3 +212,40 @@ def test_a_thin_path_is_drawn_towards_its_host(spark):
 def test_licences(spark, text, want):
     rows = spark.createDataFrame([(1, text, "x", "y")], SCHEMA)
     assert licences.scan_licences(rows).first().licences == want
+
+
+def test_every_listed_licence_sentence_is_found(spark):
+    listed = [(name, wording) for name, wordings in licences.SENTENCES.items() for wording in wordings]
+    rows = spark.createDataFrame([(i, f"Some words.\n{w}.\nMore words.", "x", "y") for i, (_, w) in enumerate(listed)], SCHEMA)
+    got = {r.doc_id: r.sentences for r in licences.scan_licences(rows).collect()}
+    assert [got[i] for i in range(len(listed))] == [[name] for name, _ in listed]
+
+
+GPL = ("This program is free software{} you can redistribute it and/or modify\nit under the terms of the GNU {}General Public "
+       "License as published by\nthe Free Software Foundation{}")
+VERSION = " either version {} of the License, or\n(at your option) any later version."
+
+
+@pytest.mark.parametrize("header, want", [
+    ("SPDX-License-Identifier: MIT\nimport os", ["MIT"]),
+    ("Copyright 2020 A. Name\nSPDX-License-Identifier: Apache-2.0\n\npackage main", ["Apache-2.0"]),
+    ("SPDX-License-Identifier: GPL-3.0-only", ["GPL-3.0-only"]),
+    ("SPDX-License-Identifier: MPL-2.0", ["MPL-2.0"]),
+    ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not "
+     "distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.", ["MPL-2.0"]),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License,\nv. 2.0.", ["MPL-2.0"]),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v.\n2.0.", ["MPL-2.0"]),
+    (GPL.format(":", "", ",") + VERSION.format(3), ["GPL-3.0-or-later"]),
+    (GPL.format(";", "", ";") + VERSION.format(2), ["GPL-2.0-or-later"]),
+    (GPL.format(";", "", "."), ["GPL"]),
+    (GPL.format(":", "Affero ", ",") + VERSION.format(3), []),
+    ("This work is licensed under the GNU General Public License, version\n3.", ["GPL-3.0-only"]),
+    ("Licensed under the Apache License, Version\n2.0 (the \"License\");\nyou may not use this file except in compliance with "
+     "the License.", ["Apache-2.0"]),
+    ("License: MIT License\nVersion: 1.0", ["MIT"]),
+])
+def test_licence_headers_over_several_lines(spark, header, want):
+    lines = header.split("\n")
+    texts = [header, "\n".join(f"# {x}" for x in lines), "\n".join(f"// {x}" for x in lines), "/*\n" + "\n".join(f" * {x}" for x in lines) + "\n */"]
+    rows = spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(texts)], SCHEMA)
+    assert [r.licences for r in licences.scan_licences(rows).orderBy("doc_id").collect()] == [want] * 4
