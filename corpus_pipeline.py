@@ -13,14 +13,20 @@ from pyspark.sql import functions as F
 
 from skyops.llm import contamination, language, neardup, quality, queries
 from skyops.llm.pieces import encode_pieces
-from skyops.llm.store import stage
+from skyops.llm.store import stage, with_row_keys
 from skyops.session import read_table
 
 
+def _without(keyed: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows of ``keyed`` whose row key is not among the rejected ones."""
+    return keyed.join(stage(rejected.select("row_key"), "rejected"), "row_key", "left_anti")
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the quality classifier does not reject."""
-    scored = quality.score_documents(docs, read_table(spark, sf_dir, "labels"))
-    return docs.join(stage(scored.where("not kept").select("doc_id"), "rejected"), "doc_id", "left_anti").select(docs.columns)
+    keyed = with_row_keys(docs)
+    scored = quality.score_documents(keyed, read_table(spark, sf_dir, "labels"), row_key="row_key")
+    return _without(keyed, scored.where("not kept")).select(docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,9 +35,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares four fifths of its runs of five words."""
-    groups = neardup.near_duplicates(docs, size=5, percent=80)
-    return docs.join(stage(groups.where("not kept").select("doc_id"), "rejected"), "doc_id", "left_anti").select(docs.columns)
+    """Of each group that shares four fifths of its runs of five words, the document with the smallest id."""
+    keyed = with_row_keys(docs)
+    groups = neardup.near_duplicates(keyed, size=5, percent=80, doc_id="row_key").select(
+        F.col("doc_id").alias("row_key"), "component_id")
+    members = stage(groups.join(keyed.select("row_key", "doc_id"), "row_key"), "members")
+    kept = members.groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first")).select("first.row_key")
+    return _without(keyed, members.join(kept, "row_key", "left_anti")).select(docs.columns)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -90,7 +90,8 @@ def _strength(sites: DataFrame, mean: Column) -> Column:
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang",
-                    sample: int = 20_000, doc_id: str = "doc_id", text: str = "text", good: str = "quality") -> DataFrame:
+                    sample: int = 20_000, doc_id: str = "doc_id", text: str = "text", good: str = "quality",
+                    row_key: str | None = None) -> DataFrame:
     """The quality of every whole text: ``doc_id``, ``evidence``, ``site_prior``, ``score`` and ``kept``.
 
     ``labels`` says by ``doc_id`` which documents are good (1) or not (0); the
@@ -99,21 +100,23 @@ def score_documents(docs: DataFrame, labels: DataFrame, host: str = "source", pa
     documents at the same ``host`` and ``path`` (null is a site like any other),
     and documents with a ``score`` of at least one half are kept. Texts that are
     null or without words have score 0. Without labels of both kinds, all other
-    texts are alike good. Repeated rows all stay; other columns are left out.
+    texts are alike good. Repeated rows all stay; other columns are left out,
+    but for a ``row_key`` (a long) that is named: it tells rows with equal or null ids apart.
     """
     plain = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"),
                         F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
-                        F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"))
+                        F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"),
+                        (F.col(row_key) if row_key else F.lit(None)).cast("long").alias("row_key"))
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column(1)):
                 own = [pa.array(c) for c in measure(block).T]
-                yield pa.RecordBatch.from_arrays([*(batch.column(k)[block.rows] for k in (0, 2, 3)), *own],
-                                                 ["doc_id", "host", "path", *MEASURES])
+                yield pa.RecordBatch.from_arrays([*(batch.column(k)[block.rows] for k in (0, 2, 3, 4)), *own],
+                                                 ["doc_id", "host", "path", "row_key", *MEASURES])
 
     kind = docs.schema[doc_id].dataType.simpleString()
-    measured = stage(plain.mapInArrow(build, f"doc_id {kind}, host string, path string, "
+    measured = stage(plain.mapInArrow(build, f"doc_id {kind}, host string, path string, row_key long, "
                                       + ", ".join(f"{m} double" for m in MEASURES)), "measures")
     known = labels.select(F.col("doc_id"), F.col(good).cast("double").alias("good")).where("good is not null")
     rows = (measured.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
@@ -125,7 +128,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, host: str = "source", pa
         weights, constant = np.zeros(len(MEASURES)), 4.0
     line = sum((F.col(m) * float(w) for m, w in zip(MEASURES, weights)), F.lit(constant))
     chance = F.greatest(F.least(1 / (1 + F.exp(-line)), F.lit(1 - LEAST)), F.lit(LEAST))
-    judged = measured.select("doc_id", "host", "path", F.when(F.col("log_words") > 0, chance).alias("evidence"))
+    judged = measured.select("doc_id", "host", "path", "row_key", F.when(F.col("log_words") > 0, chance).alias("evidence"))
 
     totals = (F.count("evidence").alias("n"), F.sum("evidence").alias("good"),
               F.sum(F.col("evidence") ** 2).alias("squares"))
@@ -145,5 +148,5 @@ def score_documents(docs: DataFrame, labels: DataFrame, host: str = "source", pa
     # The classifier's own prior is that of all documents; the site's takes its place.
     total = _logit(own) - _logit(F.greatest(F.least(mean, F.lit(1 - LEAST)), F.lit(LEAST))) + _logit(F.col("site_prior"))
     return (joined.withColumn("score", F.coalesce(1 / (1 + F.exp(-total)), F.lit(0.0)))
-            .select("doc_id", F.coalesce("evidence", F.lit(0.0)).alias("evidence"),
+            .select("doc_id", *([F.col("row_key").alias(row_key)] if row_key else []), F.coalesce("evidence", F.lit(0.0)).alias("evidence"),
                     F.coalesce("site_prior", mean).alias("site_prior"), "score", (F.col("score") >= 0.5).alias("kept")))

@@ -8,6 +8,7 @@ from typing import BinaryIO
 
 from pyarrow import fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyops.session import run_dir
 
@@ -23,6 +24,18 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_row_keys(stored: DataFrame, name: str = "row_key") -> DataFrame:
+    """A table as read from Parquet files, with a whole number that is each row's own, the same at every read.
+
+    It is made of the number of the row's file and the row's place in it.
+    """
+    file, place = F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place")
+    files = sorted(r[0] for r in stored.select(file).distinct().collect())
+    numbers = stored.sparkSession.createDataFrame(list(zip(files, range(len(files)))), "_file string, _number long")
+    return (stored.select("*", file, place).join(F.broadcast(numbers), "_file")
+            .select(*stored.columns, (F.shiftleft("_number", 40) + F.col("_place")).alias(name)))
+
+
 def file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system of a folder (local, HDFS or an object store) and the path in it."""
     return fs.FileSystem.from_uri(uri)
