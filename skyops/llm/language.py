@@ -98,8 +98,8 @@ class LanguageModel:
         both = forward * backward
         return both / both.sum(axis=2, keepdims=True), between
 
-    def predict(self, block: Block) -> tuple[list[str], np.ndarray]:
-        """The language of each text and its share of the words."""
+    def predict(self, block: Block) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The language of each text, its share of the words, and how certain single words are of theirs, on average."""
         table = word_table(block)
         chains = -(-table.counts // CHAIN)
         size = len(self.languages)
@@ -107,12 +107,15 @@ class LanguageModel:
         first = (np.cumsum(chains) - chains) * CHAIN
         at = ragged(first, table.counts)
         emitted[at] = self.scores(table)[table.codes]
-        total = np.zeros((len(block), size))
+        total, certain = np.zeros((len(block), size)), np.zeros(len(block))
         if len(at):
             known, _ = self.posteriors(emitted.reshape(-1, CHAIN, size))
-            sums = np.concatenate([np.zeros((1, size)), np.cumsum(known.reshape(-1, size)[at], axis=0, dtype=np.float64)])
+            known = known.reshape(-1, size)[at]
+            sums = np.concatenate([np.zeros((1, size)), np.cumsum(known, axis=0, dtype=np.float64)])
+            highest = np.concatenate([[0], np.cumsum(known.max(axis=1), dtype=np.float64)])
             ends = np.cumsum(table.counts)
             total = (sums[ends] - sums[ends - table.counts]) / np.maximum(table.counts, 1)[:, None]
+            certain = (highest[ends] - highest[ends - table.counts]) / np.maximum(table.counts, 1)
         best = total.argmax(axis=1)
         share = np.clip(total[np.arange(len(block)), best], 0, 1)
         named = [self.languages[k] for k in best.tolist()]
@@ -121,8 +124,8 @@ class LanguageModel:
         for i in np.flatnonzero(~has).tolist():  # few texts: letters beyond ASCII are told from other characters
             text = block.data[block.offsets[i]:block.offsets[i + 1]].tobytes().decode("utf-8", "replace")
             if not any(c.isalpha() for c in text):
-                named[i], share[i] = UNKNOWN, 0.0
-        return named, share
+                named[i], share[i], certain[i] = UNKNOWN, 0.0, 0.0
+        return named, share, certain
 
 
 def fit(texts: list[str], labels: list[str], epochs: int = 6, chains: int = 1500, rate: float = 0.2) -> LanguageModel:
@@ -195,7 +198,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_
     """
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, block in in_blocks(batches, text):
-            named, share = model.predict(block)
+            named, share, _ = model.predict(block)
             yield pa.RecordBatch.from_arrays([rows.column(doc_id), pa.array(named), pa.array(share)],
                                              ["doc_id", "lang_pred", "score"])
 
@@ -204,10 +207,15 @@ def predict_languages(docs: DataFrame, model: LanguageModel, doc_id: str = "doc_
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageModel, least: float = 0.5, text: str = "text") -> DataFrame:
-    """The documents, as they are, of which at least the share ``least`` is in one learned language."""
+    """The documents, as they are, whose words are on average certain of a learned language to at least ``least``.
+
+    Each word counts with the language it most likely is in, so a text mixed
+    from several stays. If no language or only one was learned, all texts with
+    letters stay.
+    """
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, block in in_blocks(batches, text):
-            named, share = model.predict(block)
-            yield rows.filter(pa.array((np.array(named) != UNKNOWN) & (share >= least)))
+            _, _, certain = model.predict(block)
+            yield rows.filter(pa.array((certain > 0) & (certain >= least)))
 
     return docs.mapInArrow(keep, docs.schema)

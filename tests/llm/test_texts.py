@@ -162,6 +162,15 @@ def test_texts_without_letters_have_no_language(spark, odd_docs):
     assert language.fit([], []).languages == ["und"]
 
 
+def test_mixtures_and_texts_of_unlearned_languages_are_kept(spark, odd_docs):
+    parts = ["the cat and this dog ran ", "der hund und diese katze lief ", "le chat avec ce chien courait "]
+    model = language.fit([p * 60 for p in parts], ["en", "de", "fr"])
+    mixed = spark.createDataFrame([(1, "".join(p * 10 for p in parts), "x", "y"), (2, "1 2 3", "x", "y")], SCHEMA)
+    assert [r.doc_id for r in language.keep_known_languages(mixed, model, least=0.5).collect()] == [1]
+    without = language.keep_known_languages(odd_docs, language.fit([], []), least=0.5)
+    assert {r.doc_id for r in without.collect()} == set(range(4, len(ODD)))
+
+
 def test_a_switch_inside_a_text_is_labelled_word_by_word():
     model = language.fit(["the cat and this dog ran " * 60, "der hund und diese katze lief " * 60], ["en", "de"])
     texts = (b"the cat and this dog ran der hund und diese katze lief",)
