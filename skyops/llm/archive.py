@@ -11,6 +11,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import struct
+import uuid
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
@@ -25,8 +26,8 @@ from skyops.llm.store import file_system, stage, write_file
 from skyops.session import run_dir
 
 RECORDS, INDEX = "archive/data.warc.gz", "indexes/records.idx"
-#: An index entry: page id, offset and size of the record.
-ENTRY = "<qQQ"
+#: An index entry: page id, offset and size of the record; pages without an id have the smallest number there.
+ENTRY, NO_ID = "<qQQ", -2 ** 63
 #: Payloads from this size on are stored once.
 LEAST_REPEATED = 100
 #: Bytes of records that one read takes.
@@ -37,12 +38,16 @@ def _header_text(value: str) -> str:
     return "".join(c if c >= " " and c != "\x7f" else f"%{ord(c):02X}" for c in value)
 
 
-def record(page_id: int, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
-    """A gzipped WARC record: the page's response, or a revisit that names the response with its payload."""
+def record(page_id: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, place: str = "") -> bytes:
+    """A gzipped WARC record: the page's response, or a revisit that names the response with its payload.
+
+    The record of a page without an id is named after its ``place``, which no other record has.
+    """
+    name = f"page:{page_id}" if page_id is not None else f"uuid:{uuid.uuid5(uuid.NAMESPACE_URL, place)}"
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + (payload if refers_to is None else b"")
     fields = [("WARC-Type", "response" if refers_to is None else "revisit"),
-              ("WARC-Record-ID", f"<urn:page:{page_id}>"), ("WARC-Date", "1970-01-01T00:00:00Z")]
+              ("WARC-Record-ID", f"<urn:{name}>"), ("WARC-Date", "1970-01-01T00:00:00Z")]
     if url is not None:
         fields.append(("WARC-Target-URI", _header_text(url)))
     fields.append(("WARC-Payload-Digest", f"sha256:{digest}"))
@@ -67,7 +72,7 @@ def parse_record(raw: bytes) -> dict:
     kind, refers_to = fields["warc-type"], fields.get("warc-refers-to")
     if kind == "response" and (len(payload) != size or hashlib.sha256(payload).hexdigest() != digest):
         raise ValueError(f"damaged record {fields['warc-record-id']}")
-    page = lambda uri: int(uri.removeprefix("<urn:page:").removesuffix(">"))
+    page = lambda uri: int(uri.removeprefix("<urn:page:").removesuffix(">")) if uri.startswith("<urn:page:") else None
     return {"page_id": page(fields["warc-record-id"]), "url": fields.get("warc-target-uri"), "record_type": kind,
             "payload_bytes": size, "payload_digest": digest, "refers_to": refers_to and page(refers_to),
             "payload": payload if kind == "response" else None}
@@ -116,8 +121,9 @@ def write_archives(pages: DataFrame, folder: str | None = None, page_id: str = "
     """Write one WARC record for each page, its html in UTF-8 (null: empty), to ZIP packages.
 
     Of pages with equal payloads of at least 100 bytes, the one with the
-    smallest id is a response and the others are revisits of it. Other columns
-    are left out. Returns the packages (``file``). Without a ``folder`` they go
+    smallest id is a response and the others are revisits of it; if none has an
+    id, all are responses. A null id reads back as null. Other columns are left
+    out. Returns the packages (``file``). Without a ``folder`` they go
     to the cluster's shared one.
     """
     folder = folder or run_dir(pages.sparkSession, "archives")
@@ -127,7 +133,7 @@ def write_archives(pages: DataFrame, folder: str | None = None, page_id: str = "
     repeated = stage(digests.where(F.col("size") >= LEAST_REPEATED).groupBy("digest")
                      .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "repeated")
     rows = (plain.withColumn("digest", F.sha2("payload", 256)).join(repeated, "digest", "left")
-            .select("page_id", "url", "payload", "digest", F.when(F.col("first") != F.col("page_id"), F.col("first")).alias("refers_to")))
+            .select("page_id", "url", "payload", "digest", F.when(~F.col("first").eqNullSafe(F.col("page_id")), F.col("first")).alias("refers_to")))
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = (b for b in batches if len(b))
@@ -142,9 +148,9 @@ def write_archives(pages: DataFrame, folder: str | None = None, page_id: str = "
                 with package.open(RECORDS, "w", force_zip64=True) as data:
                     for batch in ([first], batches):
                         for row in (r for b in batch for r in zip(*(c.to_pylist() for c in b.columns))):
-                            made = record(*row)
+                            made = record(*row, f"{file}#{at}")
                             data.write(made)
-                            index += struct.pack(ENTRY, row[0], at, len(made))
+                            index += struct.pack(ENTRY, NO_ID if row[0] is None else row[0], at, len(made))
                             at += len(made)
                 with package.open(INDEX, "w", force_zip64=True) as data:
                     data.write(index)
@@ -152,7 +158,7 @@ def write_archives(pages: DataFrame, folder: str | None = None, page_id: str = "
         write_file(file, to)
         yield pa.RecordBatch.from_arrays([pa.array([file])], ["file"])
 
-    return stage(rows.where("page_id is not null").mapInArrow(write, "file string"), "packages")
+    return stage(rows.mapInArrow(write, "file string"), "packages")
 
 
 def read_archives(packages: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Operators on conversations, pages and vectors against brute force. All rows are made up for the tests."""
 
+import gzip
 import hashlib
 import io
 import zipfile
@@ -46,6 +47,19 @@ def test_pages_read_back_from_archives(spark):
     assert archive.read_archives(archive.write_archives(rows.limit(0))).count() == 0
 
 
+def test_pages_without_an_id_read_back_from_archives(spark):
+    shared, own = "<p>shared</p>" * 20, "<p>own</p>" * 20
+    pages = [(None, "a", shared), (4, "b", shared), (None, "c", own), (None, "d", own), (None, "e", "short"), (None, "e", "short")]
+    rows = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)
+    packages = archive.write_archives(rows)
+    got = [(r.page_id, r.url, r.record_type, r.refers_to, r.payload and r.payload.decode()) for r in archive.read_archives(packages).collect()]
+    assert sorted(got, key=lambda r: r[1]) == [
+        (None, "a", "revisit", 4, None), (4, "b", "response", None, shared), (None, "c", "response", None, own),
+        (None, "d", "response", None, own), (None, "e", "response", None, "short"), (None, "e", "response", None, "short")]
+    names = {gzip.decompress(archive.record(None, "e", b"", "", None, place)).split(b"\r\n")[2] for place in ("x#0", "x#9")}
+    assert len(names) == 2
+
+
 class Bytes:
     def __init__(self, raw):
         self.raw = raw
