@@ -111,7 +111,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024,
     query with fewer than ``k`` other vectors gets them all. Vectors that are
     null, hold null or non-finite components or have no id take no part, and
     vectors meet only vectors of their own length. Rows that share an id are
-    never each other's result; of such queries one counts. Scores beyond the
+    never each other's result; of such queries one usable vector counts. Scores beyond the
     range of a long are cut to it.
     """
     plain = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(embedding).cast("array<double>").alias("embedding"))
@@ -128,7 +128,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024,
 
     queries = vectors.where(is_query).select(F.col(vec_id).cast("long").alias("vec_id"),
                                              F.col(embedding).cast("array<double>").alias("embedding"))
-    files = sorted(r.file for r in queries.dropDuplicates(["vec_id"]).mapInArrow(write, "file string").collect())
+    usable = queries.where(F.forall("embedding", lambda x: F.abs(x) < float("inf")))  # NaN counts as larger
+    files = sorted(r.file for r in usable.dropDuplicates(["vec_id"]).mapInArrow(write, "file string").collect())
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}

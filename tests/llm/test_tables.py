@@ -99,6 +99,14 @@ def test_top_k_equals_brute_force(spark):
     assert got == sorted(want)
 
 
+def test_an_unusable_vector_does_not_hide_a_usable_one_of_its_id(spark):
+    unusable = [None, [None, 1.0], [float("nan"), 1.0], [float("-inf"), 1.0]]
+    rows = [(100 * i, v, 1) for i, bad in enumerate(unusable) for v in (bad, [1.0, 2.0], bad)] + [(1, [1.0, 1.0], 1)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, score int").coalesce(1)
+    got = nearest.top_k(table, F.col("vec_id") % 100 == 0).where("vec_id = 1").collect()
+    assert sorted((r.query_id, r.score) for r in got) == [(100 * i, 3 * 1024 ** 2) for i in range(4)]
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(200)] + [(500, 900), (7, 7)], "a long, b long")
     got = {r.id: r.component for r in graphs.components(links).collect()}
