@@ -12,6 +12,8 @@ Each module holds one operator as functions from DataFrame to DataFrame:
 * ``neardup`` -- groups of near-duplicate documents.
 * ``contamination`` -- benchmark passages in training documents.
 * ``token_files`` -- token ids in compact binary files.
+* ``whitening`` -- vectors along their principal components, at unit variance.
+* ``spelling`` -- rarer spellings grouped under the word they may stand for.
 
 ``queries`` applies them to a folder of tables. ``words``, ``units`` and
 ``store`` are shared helpers.

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyops.llm import archive, contamination, language, licences, nearest, neardup, pieces, quality, token_files
+from skyops.llm import (archive, contamination, language, licences, nearest, neardup, pieces, quality, token_files,
+                        whitening)
 from skyops.session import read_table
 
 
@@ -75,3 +76,9 @@ def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = token_files.write_token_files(read_table(spark, tables_dir, "documents"), definition, end_id=2)
     return token_files.read_token_files(files).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector along the 32 leading components; a deviation too large for a long is null."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings")).withColumn(
+        "deviation", F.expr("try_cast(deviation AS long)"))
