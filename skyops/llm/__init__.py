@@ -13,8 +13,9 @@ Each module holds one operator as functions from DataFrame to DataFrame:
 * ``contamination`` -- benchmark passages in training documents.
 * ``token_files`` -- token ids in compact binary files.
 * ``whitening`` -- vectors along their principal components, at unit variance.
+* ``overlap`` -- documents joined by the share of word runs that they have in common.
 * ``spelling`` -- rarer spellings grouped under the word they may stand for.
 
-``queries`` applies them to a folder of tables. ``words``, ``units`` and
-``store`` are shared helpers.
+``queries`` applies them to a folder of tables. ``words``, ``units``, ``sets``,
+``graphs`` and ``store`` are shared helpers.
 """

@@ -16,10 +16,11 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyops.llm.graphs import components
+from skyops.llm.sets import binaries, chooser, confirmed, distinct, runs, slot
 from skyops.llm.store import stage
 from skyops.llm.words import NOT_SPACE, blocks, mix, shingles, split_words
 
@@ -31,8 +32,6 @@ CELL = 512
 #: Hashes of the longer signatures that regions are compared by, and the standard deviations by which
 #: their agreement may fall short of the similarity asked for.
 LONG, DEVIATIONS = 512, 4
-#: Bits of the filter that picks documents in regions out of the texts: 4 MB.
-SLOTS = 1 << 25
 
 _ODD = mix(np.arange(1, LONG + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 _ADD = mix(np.arange(1001, 1001 + LONG, dtype=np.uint64)).astype(np.uint32)
@@ -55,12 +54,6 @@ def _regions(signatures: np.ndarray) -> np.ndarray:
     return out
 
 
-def _binaries(rows: np.ndarray) -> pa.Array:
-    size = rows.dtype.itemsize * rows.shape[1]
-    fixed = pa.Array.from_buffers(pa.binary(size), len(rows), [None, pa.py_buffer(np.ascontiguousarray(rows))])
-    return fixed.cast(pa.binary())
-
-
 def sketch(docs: DataFrame, size: int, doc_id: str, text: str) -> DataFrame:
     """Of each document: its number of distinct shingles, a digest of their set, signature and regions."""
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,7 +64,7 @@ def sketch(docs: DataFrame, size: int, doc_id: str, text: str) -> DataFrame:
                 digests = np.zeros((len(block), 2), np.uint64)
                 for i, (a, b) in enumerate(zip(firsts[:-1].tolist(), firsts[1:].tolist())):
                     if b > a:
-                        own = _distinct(hashes[a:b])
+                        own = distinct(hashes[a:b])
                         counts[i], digests[i] = len(own), (own.sum(), mix(own).sum())
                 signatures = np.zeros((len(block), HASHES), np.uint32)
                 regions = np.zeros((len(block), ORDERS), np.uint64)
@@ -80,8 +73,8 @@ def sketch(docs: DataFrame, size: int, doc_id: str, text: str) -> DataFrame:
                     signatures[full] = own = _signatures(hashes, np.append(firsts[:-1][full], firsts[-1]))
                     regions[full] = _regions(own)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0)[block.rows], pa.array(counts), _binaries(digests),
-                    _binaries(signatures.astype(">u2")),
+                    batch.column(0)[block.rows], pa.array(counts), binaries(digests),
+                    binaries(signatures.astype(">u2")),
                     pa.ListArray.from_arrays(np.arange(0, regions.size + 1, ORDERS, dtype=np.int32),
                                              pa.array(regions.reshape(-1).view(np.int64))),
                 ], ["doc_id", "n_shingles", "digest", "signature", "regions"])
@@ -91,45 +84,26 @@ def sketch(docs: DataFrame, size: int, doc_id: str, text: str) -> DataFrame:
         f"doc_id {kind}, n_shingles long, digest binary, signature binary, regions array<long>"))
 
 
-def _distinct(hashes: np.ndarray) -> np.ndarray:
-    hashes = np.sort(hashes)
-    return hashes[np.append(True, hashes[1:] != hashes[:-1])] if len(hashes) else hashes
-
-
-def _slot(id_: str) -> Column:
-    return F.pmod(F.xxhash64(id_), F.lit(SLOTS))
-
-
 def _sets(docs: DataFrame, members: DataFrame, size: int) -> DataFrame:
-    """Full shingle sets (sorted 64-bit hashes), long signatures and regions of the documents in ``members``.
-
-    A bit for each hashed id of fixed total size says which texts to read, so
-    no text is shuffled; the few others that share a bit do no harm.
-    """
-    slots = members.select((_slot("id") + 1).alias("slot"))
-    bits = np.zeros(SLOTS // 8, np.uint8)
-    for row in slots.groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(
-            F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bits")).toLocalIterator():
-        bits[(row.bucket - 1) * 4096:row.bucket * 4096] = np.frombuffer(row.bits, np.uint8)
-    shared = docs.sparkSession.sparkContext.broadcast(bits)
+    """Full shingle sets (sorted 64-bit hashes), long signatures and regions of the documents in ``members``."""
+    choose = chooser(members)
 
     def build(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            slot = batch.column(2).to_numpy()
-            batch = batch.filter(pa.array((shared.value[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)))
+            batch = choose(batch, 2)
             for block in blocks(batch.column(1)):
                 hashes, firsts = shingles(split_words(block, NOT_SPACE), size)
                 full = np.flatnonzero(np.diff(firsts))
                 if not len(full):
                     continue
-                own = [_distinct(hashes[a:b]).tobytes() for a, b in zip(firsts[full].tolist(), firsts[full + 1].tolist())]
+                own = [distinct(hashes[a:b]).tobytes() for a, b in zip(firsts[full].tolist(), firsts[full + 1].tolist())]
                 signatures = _signatures(hashes, np.append(firsts[full], firsts[-1]), LONG)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0)[block.rows].take(pa.array(full)), pa.array(own, pa.binary()),
-                    _binaries(mix(signatures.astype(np.uint64)).astype(np.uint8)), _binaries(_regions(signatures))],
+                    binaries(mix(signatures.astype(np.uint64)).astype(np.uint8)), binaries(_regions(signatures))],
                     ["id", "set", "signature", "regions"])
 
-    return docs.where("id is not null").select("id", "text", _slot("id").alias("slot")).mapInArrow(
+    return docs.where("id is not null").select("id", "text", slot("id").alias("slot")).mapInArrow(
         build, "id long, set binary, signature binary, regions binary")
 
 
@@ -154,23 +128,6 @@ def _neighbours(members: DataFrame) -> DataFrame:
     return best.select(F.greatest("a", "best.b").alias("a"), F.least("a", "best.b").alias("b")).distinct()
 
 
-def _runs(batches: Iterable[pa.RecordBatch], keys: int) -> Iterator[pa.RecordBatch]:
-    """The consecutive rows that agree in the first ``keys`` columns, across batches."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not len(batch):
-            continue
-        if held:
-            batch = pa.concat_batches([*held, batch])
-        values = [batch.column(k).to_numpy() for k in range(keys)]
-        cuts = np.flatnonzero(np.any([v[1:] != v[:-1] for v in values], axis=0)) + 1
-        bounds = [0, *cuts.tolist()]
-        for a, b in zip(bounds, bounds[1:]):
-            yield batch.slice(a, b - a)
-        held = [batch.slice(bounds[-1])]
-    yield from held
-
-
 def _between_groups(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int, best: bool) -> DataFrame:
     """Pairs of a region whose signatures agree well enough and whose groups differ.
 
@@ -203,7 +160,7 @@ def _between_groups(members: DataFrame, groups: DataFrame, sets: DataFrame, perc
 
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out, waiting = [], 0
-        for run in _runs(batches, 3):
+        for run in runs(batches, 3):
             role, id_, group, length = (run.column(k).to_numpy(zero_copy_only=False) for k in (3, 4, 5, 6))
             signature = np.frombuffer(b"".join(run.column(7).to_pylist()), np.uint8).reshape(len(run), -1)
             regions = np.frombuffer(b"".join(run.column(8).to_pylist()), np.int64).reshape(len(run), -1)
@@ -232,23 +189,6 @@ def _between_groups(members: DataFrame, groups: DataFrame, sets: DataFrame, perc
     return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets share at least ``percent`` per cent of their union."""
-    def check(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = np.zeros(len(batch), bool)
-            for i, (x, y) in enumerate(zip(batch.column(2), batch.column(3))):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                if min(len(x), len(y)) * 100 >= percent * max(len(x), len(y)):
-                    at = np.minimum(np.searchsorted(x, y), len(x) - 1)
-                    both = int((x[at] == y).sum())
-                    keep[i] = 100 * both >= percent * (len(x) + len(y) - both)
-            yield batch.select([0, 1]).filter(pa.array(keep))
-
-    left, right = (sets.select(F.col("id").alias(k), F.col("set").alias(f"set_{k}")) for k in "ab")
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b").mapInArrow(check, "a long, b long")
-
-
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
                     doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The group of near duplicates that each document belongs to.
@@ -279,9 +219,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
                     .select("region", "id", turned.substr(after + 1, F.lit(4 * DEPTH)).alias("rest")), "regions")
     sets = stage(_sets(plain, members, size), "sets")
 
-    groups = stage(components(_confirmed(_neighbours(members), sets, percent)), "groups")
+    groups = stage(components(confirmed(_neighbours(members), sets, percent)), "groups")
     for best in (True, False):
-        more = stage(_confirmed(_between_groups(members, groups, sets, percent, best), sets, percent), "links")
+        more = stage(confirmed(_between_groups(members, groups, sets, percent, best), sets, percent), "links")
         groups = stage(components(
             groups.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more)), "groups")
 

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyops.llm import (archive, contamination, language, licences, nearest, neardup, pieces, quality, token_files,
-                        whitening)
+from skyops.llm import (archive, contamination, language, licences, nearest, neardup, overlap, pieces, quality,
+                        token_files, whitening)
 from skyops.session import read_table
 
 
@@ -82,3 +82,8 @@ def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vector along the 32 leading components; a deviation too large for a long is null."""
     return whitening.whiten(read_table(spark, tables_dir, "embeddings")).withColumn(
         "deviation", F.expr("try_cast(deviation AS long)"))
+
+
+def overlapping_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's group by overlap of its runs of five words."""
+    return overlap.join_overlapping(read_table(spark, tables_dir, "documents"))
