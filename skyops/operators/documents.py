@@ -9,6 +9,7 @@ from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import ArrayType, StringType
 
 from skyops.functions.html import link_texts
+from skyops.functions.json import whole_json
 
 
 def _link_texts_udf(container: str, link: str):
@@ -93,7 +94,7 @@ def audit_json_documents(docs: DataFrame, now, key: str = "doc_id", kind: str =
     of violations, then exploded: a narrow map, no shuffle, one scan.
     """
     t = F.col(text)
-    valid = F.try_parse_json(t).isNotNull()
+    valid = whole_json(t).isNotNull()
     is_meta = valid & (F.col(kind) == "metadata")
     is_params = valid & (F.col(kind) == "parameters")
     desc = F.get_json_object(t, "$.description")

@@ -112,9 +112,7 @@ def access_log_ingest(spark: SparkSession, lines: DataFrame, now: dt.datetime, o
     at most 5,000 per file; lines with too few fields go to ``out/quarantine``.
     The written requests are read back and returned.
     """
-    hour = (now.astimezone(dt.timezone.utc).replace(minute=0, second=0, microsecond=0)
-            - dt.timedelta(hours=1)).strftime("%Y/%m/%d/%H00")
-    parsed = L.parse_access_lines(files.log_hour_lines(lines, hour, services=services))
+    parsed = L.parse_access_lines(files.log_hour_lines(lines, files.hour_folder(now), services=services))
     L.rejected_lines(parsed).select("account", "path", "line_no", "line").write.parquet(f"{out}/quarantine")
     requests = L.valid_requests(parsed).select(*L.REQUEST_COLUMNS)
     files.write_json_batches(requests, f"{out}/batches", ACCESS_LOG_TYPE, max_rows=5000)

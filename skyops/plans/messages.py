@@ -24,9 +24,8 @@ def device_telemetry_job(spark: SparkSession, tables_dir: str, base: str | None
     base = base or run_dir(spark, "device_telemetry")
     schema = read_table(spark, tables_dir, "bus_messages").schema
     # A pattern, since a stream reads no plain file and the table may be one file or a folder of them.
-    stream = J.file_stream(spark, f"{tables_dir.rstrip('/')}/{{bus_messages}}.parquet", schema, max_files_per_trigger=None)
-    J.run_available(stream, f"{base}/checkpoint",
-                    J.deliver_once(spark, base, J.telemetry_parts, reject=J.unreadable_messages))
+    stream = J.file_stream(spark, f"{tables_dir.rstrip('/')}/{{bus_messages}}.parquet", schema)
+    J.deliver_once(stream, base, J.telemetry_parts, reject=J.unreadable_messages)
     return J.device_telemetry(spark.read.parquet(f"{base}/out"))
 
 

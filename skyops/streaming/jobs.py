@@ -11,7 +11,8 @@ the trigger.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,17 +20,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
-from skyops.functions.time import bucket_start, utc_date
+from skyops.functions.json import whole_json
+from skyops.functions.time import bucket_start, utc_date, utc_text
 
 # ---------------------------------------------------------------- sources and sinks
 
 
+#: Bytes of files that one micro-batch reads at most.
+BATCH_BYTES = 1 << 36
+
+
 def file_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
-                max_files_per_trigger: int | None = 1) -> DataFrame:
-    """A stream over the files that appear below ``path``, oldest first."""
+                max_bytes: int | None = BATCH_BYTES) -> DataFrame:
+    """A stream over the files that appear below ``path``, oldest first.
+
+    A micro-batch takes files up to ``max_bytes`` in all (one at least), so its
+    size suits the cluster however small the files are; None takes all there are.
+    """
     reader = spark.readStream.schema(schema).format(fmt)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    if max_bytes:
+        reader = reader.option("maxBytesPerTrigger", int(max_bytes))
     return reader.load(path)
 
 
@@ -43,23 +53,35 @@ def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside keep their state in RocksDB and store only its changes with each micro-batch.
+
+    State may then outgrow memory, and a micro-batch costs no more as it grows.
+    """
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def run_available(df: DataFrame, checkpoint: str, sink: Callable[[DataFrame, int], None] | None = None,
-                  output_mode: str = "append", path: str | None = None, fmt: str = "parquet",
-                  partition_by: Sequence[str] = (), options: dict[str, str] | None = None) -> None:
+                  output_mode: str = "append", path: str | None = None, fmt: str = "parquet") -> None:
     """Run a streaming query over everything available now, then stop.
 
     With ``sink`` the micro-batches go to ``foreachBatch``; otherwise to the
     exactly-once file sink at ``path``.
     """
     w = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    if sink is not None:
-        w = w.foreachBatch(sink)
-    else:
-        w = w.format(fmt).option("path", path)
-        if partition_by:
-            w = w.partitionBy(*partition_by)
-        for k, v in (options or {}).items():
-            w = w.option(k, v)
+    w = w.foreachBatch(sink) if sink is not None else w.format(fmt).option("path", path)
     w.trigger(availableNow=True).start().awaitTermination()
 
 
@@ -89,24 +111,41 @@ def latest_maxima(updates: DataFrame) -> DataFrame:
     return updates.groupBy("resource_id", "bucket_start").agg(F.max("aggregated_value").alias("aggregated_value"))
 
 
-def window_means(stream: DataFrame, metric: str, size_minutes: int, slide_minutes: int,
-                 value: str = "average", delay: str | None = None) -> DataFrame:
-    """Per resource, the mean of distinct samples of one metric over sliding windows (update mode).
+def window_mean_updates(path: str, metric: str, size_minutes: int, slide_minutes: int,
+                        value: str = "average") -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` sink that keeps the means of one metric over sliding windows up to date.
 
-    Exact repeats are dropped first. With ``delay`` a watermark on ``ts``
-    bounds the de-duplication and window state; without, both are kept for the
-    life of the query and every late row still counts.
+    Samples are kept below ``path/samples`` by UTC day. Each micro-batch works
+    out anew just the windows that its samples fall into, from the few days that
+    these windows touch, and writes them below ``path/out``. So there is no
+    state that grows, and a sample counts however late it comes. Exact repeats
+    count once. A retried micro-batch replaces its own files.
     """
-    s = stream
-    if delay:
-        s = s.withWatermark("ts", delay)
-    picked = s.where(F.col("metric_name") == metric).dropDuplicates()
-    w = F.window("ts", f"{size_minutes} minutes", f"{slide_minutes} minutes")
-    return (picked.where(F.col(value).isNotNull())
-                  .groupBy("resource_id", w.alias("w")).agg(F.avg(value).alias("aggregated_value"))
-                  .select("resource_id", F.col("w.start").alias("window_start"),
-                          F.col("w.end").alias("window_end"), "aggregated_value"))
+    def windows(samples: DataFrame) -> DataFrame:
+        return samples.withColumn("w", F.window("ts", f"{size_minutes} minutes", f"{slide_minutes} minutes"))
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        picked = batch.where((F.col("metric_name") == metric) & F.col(value).isNotNull()).withColumn("day", utc_date("ts"))
+        schema = StructType([*picked.schema.fields]).add("batch_id", "long")
+        picked.write.mode("overwrite").partitionBy("day").parquet(f"{path}/samples/batch_id={batch_id}")
+        stored = spark.read.schema(schema).parquet(f"{path}/samples").where(F.col("batch_id") <= batch_id)
+        touched = windows(stored.where(F.col("batch_id") == batch_id)).select("resource_id", "w").distinct()
+        edges = touched.select(F.explode(F.array(F.col("w.start"), F.col("w.end"))).alias("t")).select(utc_date("t").alias("day"))
+        days = [r.day for r in edges.distinct().collect()]
+        means = (windows(stored.where(F.col("day").isin(days)).drop("batch_id", "day").dropDuplicates())
+                 .join(touched, ["resource_id", "w"], "left_semi")
+                 .groupBy("resource_id", "w").agg(F.avg(value).alias("aggregated_value")))
+        means.select("resource_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                     "aggregated_value").write.mode("overwrite").parquet(f"{path}/out/batch_id={batch_id}")
+
+    return write
+
+
+#: What :func:`window_mean_updates` writes.
+WINDOW_SCHEMA = StructType([
+    StructField("resource_id", StringType()), StructField("window_start", TimestampType()),
+    StructField("window_end", TimestampType()), StructField("aggregated_value", DoubleType())])
 
 _COMPARE = {"<": lambda a, b: a < b, "<=": lambda a, b: a <= b, ">": lambda a, b: a > b, ">=": lambda a, b: a >= b}
 
@@ -128,17 +167,23 @@ MEAN_SCHEMA = StructType([
 _SIGNAL_STATE = StructType([StructField("quiet_until", LongType())])
 
 
-def _signals_of_buckets(upper: float, lower: float, quiet_seconds: int):
+def _signals_of_buckets(upper: float, lower: float, quiet_seconds: int, idle_seconds: int):
     def fn(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
         quiet_until = state.get[0] if state.exists else None
         out = []
-        for start, mean in pd.concat(batches).sort_values("start")[["start", "mean"]].itertuples(index=False):
+        means = pd.concat(batches).sort_values("start")[["start", "mean"]]
+        for start, mean in means.itertuples(index=False):
             kind = "scale_out" if mean > upper else "scale_in" if mean < lower else None
             if kind and (quiet_until is None or start >= quiet_until):
                 out.append((key[0], pd.Timestamp(start, unit="us", tz="UTC"), kind, mean))
                 quiet_until = int(start) + quiet_seconds * 1_000_000
-        if out:
+        if quiet_until is not None:
             state.update((quiet_until,))
+            state.setTimeoutTimestamp(int(means["start"].iloc[-1]) // 1000 + idle_seconds * 1000)
+        if out:
             yield pd.DataFrame(out, columns=SIGNAL_SCHEMA.names)
     return fn
 
@@ -161,48 +206,46 @@ def bucket_means(stream: DataFrame, metric: str = "cpu_percent", size_seconds: i
 
 
 def scale_signals(means: DataFrame, upper: float = 50.0, lower: float = 20.0, size_seconds: int = 300,
-                  cooldown_seconds: int = 60) -> DataFrame:
+                  cooldown_seconds: int = 60, idle_seconds: int = 3600, delay: str = "1 hour") -> DataFrame:
     """Scale-out and scale-in signals per resource, with a quiet period after each signal.
 
     ``means`` is a stream over the stored output of :func:`bucket_means`, whose
     buckets arrive in time order. A mean above ``upper`` signals scale-out, below
     ``lower`` scale-in; a bucket starting before the previous signal's bucket end
-    plus the cooldown stays quiet. The state keeps one number per resource.
+    plus the cooldown stays quiet. The state keeps one number per resource that
+    has signalled. It is dropped once the resource has had no bucket for
+    ``idle_seconds``, by a watermark ``delay`` behind the newest bucket; quiet
+    periods are over by then, so that changes no signal.
     """
-    return means.groupBy("resource_id").applyInPandasWithState(
-        _signals_of_buckets(upper, lower, size_seconds + cooldown_seconds), SIGNAL_SCHEMA, _SIGNAL_STATE,
-        "append", GroupStateTimeout.NoTimeout)
+    quiet = size_seconds + cooldown_seconds
+    timed = means.withColumn("bucket_time", F.timestamp_micros("start")).withWatermark("bucket_time", delay)
+    return timed.groupBy("resource_id").applyInPandasWithState(
+        _signals_of_buckets(upper, lower, quiet, max(quiet, idle_seconds)), SIGNAL_SCHEMA, _SIGNAL_STATE,
+        "append", GroupStateTimeout.EventTimeTimeout)
 
 
 # ---------------------------------------------------------------- message streams
 
 
-def deliver_once(spark: SparkSession, path: str, deliver: Callable[[DataFrame], DataFrame],
-                 key: str = "message_id", ts: str = "enqueued",
-                 reject: Callable[[DataFrame], DataFrame] | None = None) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` sink that delivers each message once, however late it or a repeat arrives.
+def deliver_once(stream: DataFrame, path: str, deliver: Callable[[DataFrame], DataFrame], key: str = "message_id",
+                 reject: Callable[[DataFrame], DataFrame] | None = None) -> None:
+    """Deliver each message that is available now once, however late it or a repeat arrives.
 
     ``deliver`` turns new messages into output rows, written below
-    ``path/out``; ``reject`` picks those to set aside below ``path/rejected``. The keys delivered so far lie below ``path/delivered`` by day
-    of ``ts``. A repeat is identical to its message, so only the days that a
-    micro-batch holds are compared. A retried micro-batch replaces its own files
-    and ignores its earlier attempt.
+    ``path/out``; ``reject`` picks those to set aside below ``path/rejected``.
+    The keys of all messages delivered so far are the stream's state, kept on
+    disk and looked up one by one, so a micro-batch doesn't grow with history.
+    A retried micro-batch replaces its own files.
     """
-    kind = StructType().add(key, "string").add("batch_id", "long").add("day", "date")
-    # The folder exists before the first micro-batch looks into it.
-    none = spark.createDataFrame([], kind).select(key, "day")
-    none.write.mode("ignore").partitionBy("day").parquet(f"{path}/delivered/batch_id=-1")
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        messages = batch.dropDuplicates([key]).withColumn("day", utc_date(ts))
-        before = batch.sparkSession.read.schema(kind).parquet(f"{path}/delivered").where(F.col("batch_id") != batch_id)
-        new = messages.join(before.select(key, "day"), [key, "day"], "left_anti")
-        deliver(new.select(batch.columns)).write.mode("overwrite").parquet(f"{path}/out/batch_id={batch_id}")
+        batch.persist()  # so that a second output doesn't look up all keys again
+        deliver(batch).write.mode("overwrite").parquet(f"{path}/out/batch_id={batch_id}")
         if reject:
-            reject(new.select(batch.columns)).write.mode("overwrite").parquet(f"{path}/rejected/batch_id={batch_id}")
-        new.select(key, "day").write.mode("overwrite").partitionBy("day").parquet(f"{path}/delivered/batch_id={batch_id}")
+            reject(batch).write.mode("overwrite").parquet(f"{path}/rejected/batch_id={batch_id}")
+        batch.unpersist()
 
-    return write
+    with state_on_disk(stream.sparkSession):
+        run_available(stream.dropDuplicates([key]), f"{path}/checkpoint", write)
 
 
 def relay_messages(stream: DataFrame, start_after: Column, body: str = "body") -> DataFrame:
@@ -213,11 +256,15 @@ def relay_messages(stream: DataFrame, start_after: Column, body: str = "body") -
     index; an empty array forwards nothing.
     """
     kept = stream.where(F.col("enqueued") > start_after)
-    items = F.expr(f"try_variant_get(try_parse_json(`{body}`), '$', 'array<variant>')")
+    # Read as text, objects keep the order of their keys and 21.0 its fraction.
+    texts = F.from_json(body, "array<string>")
+    items = F.arrays_zip(F.try_variant_get(whole_json(body), "$", "array<variant>").alias("value"), texts.alias("text"))
     with_items = kept.withColumn("_items", items)
+    nested = F.schema_of_variant("_el.value").rlike("^(OBJECT|ARRAY)<")
     arrays = with_items.where(F.col("_items").isNotNull()).select(
         "message_id", "enqueued", F.posexplode("_items").alias("element_index", "_el")).select(
-        "message_id", F.col("element_index").cast("int"), "enqueued", F.to_json("_el").alias("payload"))
+        "message_id", F.col("element_index").cast("int"), "enqueued",
+        F.when(nested, F.col("_el.text")).otherwise(F.to_json("_el.value")).alias("payload"))
     others = with_items.where(F.col("_items").isNull()).select(
         "message_id", F.lit(None).cast("int").alias("element_index"), "enqueued", F.col(body).alias("payload"))
     return arrays.unionByName(others)
@@ -225,9 +272,10 @@ def relay_messages(stream: DataFrame, start_after: Column, body: str = "body") -
 
 def _readings(body: str) -> Column:
     """The readings of a JSON body, an object being one and an array one per element; null for any other body."""
-    parsed = f"try_parse_json(`{body}`)"
-    return F.expr(f"""CASE WHEN schema_of_variant({parsed}) LIKE 'ARRAY<%' THEN variant_get({parsed}, '$', 'array<variant>')
-                           WHEN schema_of_variant({parsed}) LIKE 'OBJECT<%' THEN array({parsed}) END""")
+    parsed = whole_json(body)
+    kind = F.schema_of_variant(parsed)
+    return F.when(kind.like("ARRAY<%"), F.try_variant_get(parsed, "$", "array<variant>")).when(
+        kind.like("OBJECT<%"), F.array(parsed))
 
 
 def unreadable_messages(messages: DataFrame, body: str = "body") -> DataFrame:
@@ -273,18 +321,26 @@ def prop(name: str, props: str = "properties") -> Column:
     return F.try_element_at(F.col(props), F.lit(name))
 
 
-def capture_columns(stream: DataFrame, interval_seconds: int = 300, ts: str = "enqueued") -> DataFrame:
-    """Messages with the start of their capture interval and a folder label for it.
+def capture_writer(path: str, interval_seconds: int = 300, ts: str = "enqueued",
+                   max_rows: int = 10_000) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` sink that archives messages in files per interval of ``ts``, of at most ``max_rows`` rows.
 
-    Each micro-batch is dealt out by label, so that an interval's folder gets its
-    files from one task and the folders are written side by side.
+    Each row also gets its interval's start, ``capture_window``. Files lie below
+    ``path/batch_id=<n>/capture_slot=<start>``. Intervals are dealt out among
+    tasks, and one with more than ``max_rows`` rows goes to as many tasks as it
+    needs files. A retried micro-batch replaces its own files.
     """
-    start = bucket_start(ts, interval_seconds)
-    return stream.withColumns({
-        "capture_window": start,
-        "capture_slot": F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"),
-                                                         start.cast("timestamp_ntz")), "yyyyMMddHHmm"),
-    }).repartition("capture_slot")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        tasks = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        start = bucket_start(ts, interval_seconds)
+        slots = batch.withColumns({"capture_window": start, "capture_slot": utc_text(start, "yyyyMMddHHmm")})
+        busy = slots.groupBy("capture_slot").count().where(F.col("count") > max_rows)
+        part = F.pmod(F.xxhash64(*batch.columns[:3]), F.coalesce(F.ceil(F.col("count") / max_rows), F.lit(1)))
+        dealt = slots.join(busy, "capture_slot", "left").repartition(tasks, "capture_slot", part).drop("count")
+        (dealt.write.mode("overwrite").partitionBy("capture_slot").option("maxRecordsPerFile", max_rows)
+              .parquet(f"{path}/batch_id={batch_id}"))
+
+    return write
 
 
 # ---------------------------------------------------------------- activity alerts

@@ -28,11 +28,12 @@ def test_late_and_repeated_messages_are_delivered_once_across_a_restart(spark, t
     schema = spark.createDataFrame([], "message_id string, enqueued timestamp").schema
     for i, rows in enumerate(arrivals):
         spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{source}/{i}")
-        stream = jobs.file_stream(spark, f"{source}/*/*.parquet", schema)
-        jobs.run_available(stream, str(tmp_path / "checkpoint"), jobs.deliver_once(spark, out, lambda new: new))
+        jobs.deliver_once(jobs.file_stream(spark, f"{source}/*/*.parquet", schema), out, lambda new: new)
     assert sorted(r.message_id for r in spark.read.parquet(f"{out}/out").collect()) == ["a", "b", "c", "d"]
-    # A micro-batch that is tried again replaces what it wrote before.
-    jobs.deliver_once(spark, out, lambda new: new)(spark.createDataFrame(arrivals[2], schema), 2)
+    # A micro-batch that was written but not committed is tried again and replaces what it wrote before.
+    for name in ("3", ".3.crc"):
+        (tmp_path / "sink/checkpoint/commits" / name).unlink()
+    jobs.deliver_once(jobs.file_stream(spark, f"{source}/*/*.parquet", schema), out, lambda new: new)
     assert sorted(r.message_id for r in spark.read.parquet(f"{out}/out").collect()) == ["a", "b", "c", "d"]
 
 
