@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyops.functions.time import MICROS_PER_DAY, utc_date
+
 ACTIVATED = 1
 BILLING = 4
 
@@ -157,3 +159,41 @@ def best_pool(pools: DataFrame, owner_type: str = "hub", by: tuple[str, ...] = (
         cand = cand.where(~F.col("name").isin(list(exclude)))
     w = Window.partitionBy(*by).orderBy(F.col("free").desc(), F.col("pool_id").asc())
     return cand.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
+def unit_hours(events: DataFrame, until: Column) -> DataFrame:
+    """Units times hours to bill per hub and UTC month, from the log of capacity changes and deletions.
+
+    An update or scaling event of the property ``units`` sets a hub's units, a
+    deletion sets them to 0; of several at one instant the greatest event id
+    counts. A setting holds until the next one, at most until ``until``. Columns:
+    ``hub_id``, ``month``, ``unit_hours`` (above 0) and ``peak_units``.
+
+    Settings are put in order within a month only. What a month ends with is
+    carried into the following ones, so no task holds a hub's whole history.
+    """
+    number = F.when(F.col("event_type").isin(2, 8) & (F.col("detail1") == "units") & F.col("detail2").rlike("^[0-9]{1,9}$"),
+                    F.col("detail2").try_cast("int")).when(F.col("event_type") == 16, F.lit(0))
+    month = F.trunc(utc_date("occurred"), "month").alias("month")
+    settings = (events.select("hub_id", month, F.unix_micros("occurred").alias("start"), "event_id", number.alias("units"))
+                .where(F.col("units").isNotNull() & (F.col("start") < F.unix_micros(until)))
+                .groupBy("hub_id", "month", "start").agg(F.max(F.struct("event_id", "units"))["units"].alias("units")))
+
+    def midnight(day: Column) -> Column:
+        return F.unix_date(day).cast("long") * MICROS_PER_DAY
+
+    end = F.least(midnight(F.add_months("month", 1)), F.unix_micros(until))
+    in_order = Window.partitionBy("hub_id", "month").orderBy("start")
+    within = settings.select("hub_id", "month", "units", (F.coalesce(F.lead("start").over(in_order), end) - F.col("start")).alias("micros"))
+    months = settings.groupBy("hub_id", "month").agg(F.min("start").alias("first"), F.max_by("units", "start").alias("units"))
+    by_month = Window.partitionBy("hub_id").orderBy("month")
+    last = F.trunc(utc_date(F.timestamp_micros(F.unix_micros(until) - 1)), "month")
+    following = months.select("hub_id", "units", F.add_months("month", 1).alias("_from"), F.lead("month").over(by_month).alias("_next"),
+                              F.lead("first").over(by_month).alias("_first"))
+    following = following.withColumn("_to", F.coalesce("_next", last)).where("_from <= _to")
+    carried = following.withColumn("month", F.explode(F.sequence("_from", "_to", F.make_ym_interval(months=F.lit(1)))))
+    carried = carried.select("hub_id", "month", "units", (F.when(F.col("month") == F.col("_next"), F.col("_first"))
+                                                          .otherwise(end) - midnight(F.col("month"))).alias("micros"))
+    used = within.union(carried).where("units > 0 and micros > 0")
+    return used.groupBy("hub_id", "month").agg((F.sum(F.col("units") * F.col("micros").cast("double")) / 3.6e9).alias("unit_hours"),
+                                               F.max("units").alias("peak_units"))

@@ -42,6 +42,24 @@ FROM t WHERE device IS NOT NULL GROUP BY 1, 2
 """
 
 
+def active_devices_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices active in the last day, week and four weeks, for each day, from one stored sketch per day."""
+    out = run_dir(spark, "active_devices")
+    J.daily_devices(read_table(spark, tables_dir, "bus_messages")).write.parquet(out)
+    return J.active_devices(spark.read.schema("day date, devices binary").parquet(out))
+
+
+ACTIVE_DEVICES_SQL = """
+WITH m AS (SELECT CAST(timezone('UTC', enqueued) AS DATE) AS day, body FROM bus_messages WHERE json_valid(body)),
+r AS (SELECT day, unnest(CASE json_type(body) WHEN 'ARRAY' THEN json_extract(body, '$[*]')
+                                              WHEN 'OBJECT' THEN [body::JSON] END) AS reading FROM m),
+d AS (SELECT DISTINCT day, reading ->> '$.device' AS device FROM r WHERE reading ->> '$.device' IS NOT NULL)
+SELECT a.day, count(DISTINCT d.device) FILTER (WHERE d.day = a.day), count(DISTINCT d.device) FILTER (WHERE d.day > a.day - 7),
+       count(DISTINCT d.device)
+FROM (SELECT DISTINCT day FROM d) a JOIN d ON d.day <= a.day AND d.day > a.day - 28 GROUP BY 1
+"""
+
+
 def order_intake_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Take in XML purchase orders: validate each, reshape the valid ones, set rejects aside.
 

@@ -225,3 +225,24 @@ LOCKED_ROWS_SQL = """
 SELECT resource_name, hub_id, pool_id, state, expiry FROM allocations
 WHERE hub_id IS NOT NULL AND expiry IS NOT NULL
 """
+
+
+def hub_unit_hours_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unit-hours to bill per hub and month up to the end of October 2025."""
+    return R.unit_hours(read_table(spark, tables_dir, "hub_events"), ts_literal("2025-11-01T00:00:00Z"))
+
+
+HUB_UNIT_HOURS_SQL = """
+WITH e AS (SELECT hub_id, event_id, occurred,
+                  CASE WHEN event_type IN (2, 8) AND detail1 = 'units' AND regexp_full_match(detail2, '[0-9]{1,9}')
+                       THEN CAST(detail2 AS INTEGER) WHEN event_type = 16 THEN 0 END AS units
+           FROM hub_events WHERE occurred < TIMESTAMPTZ '2025-11-01 00:00:00+00'),
+s AS (SELECT hub_id, occurred, arg_max(units, event_id) AS units FROM e WHERE units IS NOT NULL GROUP BY 1, 2),
+i AS (SELECT *, coalesce(lead(occurred) OVER (PARTITION BY hub_id ORDER BY occurred),
+                         TIMESTAMPTZ '2025-11-01 00:00:00+00') AS stop FROM s),
+m AS (SELECT *, unnest(generate_series(date_trunc('month', occurred), stop, INTERVAL 1 MONTH)) AS month FROM i WHERE units > 0),
+h AS (SELECT hub_id, month, units,
+             epoch_us(least(stop, month + INTERVAL 1 MONTH)) - epoch_us(greatest(occurred, month)) AS us FROM m)
+SELECT hub_id, CAST(month AS DATE) AS month, sum(units * us / 3.6e9) AS unit_hours, max(units) AS peak_units
+FROM h WHERE us > 0 GROUP BY 1, 2
+"""

@@ -305,6 +305,26 @@ def device_telemetry(parts: DataFrame) -> DataFrame:
         F.try_divide(F.sum("total"), F.sum("temps")).alias("avg_temp"))
 
 
+def daily_devices(messages: DataFrame, body: str = "body", ts: str = "enqueued") -> DataFrame:
+    """Per UTC day, a sketch of the devices with a reading: ``day``, ``devices``. Repeated messages don't matter."""
+    device = F.expr("try_variant_get(_r, '$.device', 'string')")
+    read = messages.select(utc_date(ts).alias("day"), F.explode(_readings(body)).alias("_r"))
+    return read.select("day", device.alias("device")).where("device IS NOT NULL").groupBy("day").agg(
+        F.hll_sketch_agg("device", 14).alias("devices"))
+
+
+def active_devices(daily: DataFrame, spans: tuple[int, ...] = (1, 7, 28)) -> DataFrame:
+    """Distinct devices in the last 1, 7 and 28 calendar days, for each day with readings, from the days' sketches.
+
+    Counts are estimates; their standard error is under one per cent. Sketches
+    have a fixed size, so the work grows with the number of days only.
+    """
+    reached = daily.select(F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))).alias("age"), "day", "devices").select(
+        F.date_add("day", F.col("age")).alias("day"), "age", "devices")
+    counts = [F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("age") < n, F.col("devices")))).alias(f"active_{n}d") for n in spans]
+    return reached.groupBy("day").agg(F.min("age").alias("age"), *counts).where("age = 0").drop("age")
+
+
 def route_messages(stream: DataFrame, rules: dict[str, Column], props: str = "properties") -> DataFrame:
     """One row per message and subscription whose filter it passes.
 

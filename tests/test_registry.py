@@ -20,6 +20,7 @@ CASES = [
     (P.best_pool, P.BEST_POOL_SQL),
     (P.duplicate_keys, P.DUPLICATE_EVENT_IDS_SQL),
     (P.locked_rows_report, P.LOCKED_ROWS_SQL),
+    (P.hub_unit_hours_job, P.HUB_UNIT_HOURS_SQL),
 ]
 
 
