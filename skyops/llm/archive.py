@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyops.llm.store import file_system, stage, write_file
+from skyops.llm.store import deal_by_bytes, file_system, stage, write_file
 from skyops.session import run_dir
 
 RECORDS, INDEX = "archive/data.warc.gz", "indexes/records.idx"
@@ -196,8 +196,9 @@ def read_archives(packages: DataFrame) -> DataFrame:
     schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
                         ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("refers_to", pa.int64()),
                         ("payload", pa.binary())])
-    return (packages.repartition("file").mapInArrow(locate, "file string, offset long, sizes array<long>")
-            .repartition("file", "offset").mapInArrow(read, (
-                "page_id long, url string, record_type string, payload_bytes long, payload_digest string, "
-                "refers_to long, payload binary")))
+    ranges = stage(packages.repartition("file").mapInArrow(locate, "file string, offset long, sizes array<long>"), "ranges")
+    size = F.aggregate("sizes", F.lit(0).cast("long"), lambda total, n: total + n)
+    return deal_by_bytes(ranges, size, "file", "offset").mapInArrow(read, (
+        "page_id long, url string, record_type string, payload_bytes long, payload_digest string, "
+        "refers_to long, payload binary"))
 

@@ -204,12 +204,12 @@ def _binary(values: np.ndarray, counts: np.ndarray) -> pa.Array:
 
 
 def encode_pieces(docs: DataFrame, model: bytes, doc_id: str = "doc_id", text: str = "text",
-                  begin: int | None = 1, end: int | None = 2) -> DataFrame:
+                  begin: int | None = 1, end: int | None = 2, decode: bool = True) -> DataFrame:
     """Encode every whole text (null: empty) with a SentencePiece model and decode it again.
 
     Columns: ``doc_id``; ``ids``, ``starts`` and ``ends``, each a run of
     little-endian unsigned 32-bit integers, with the byte span of each piece in
-    the UTF-8 text; ``decoded``, the library's decoding of the ids. ``begin``
+    the UTF-8 text; ``decoded``, the library's decoding of the ids (null without ``decode``). ``begin``
     and ``end`` ids, if given, frame every text with empty spans. Rows with equal
     or null ids all stay; other columns are left out.
     """
@@ -228,8 +228,10 @@ def encode_pieces(docs: DataFrame, model: bytes, doc_id: str = "doc_id", text: s
                     ids = np.insert(ids, before, begin)
                     starts, ends = (np.insert(x, before, 0) for x in (starts, ends))
                     counts = counts + 1
-                lists = np.split(ids, np.cumsum(counts)[:-1])
-                decoded = encoder.library.decode([x.tolist() for x in lists], num_threads=1)
+                decoded = [None] * len(block)
+                if decode:
+                    lists = np.split(ids, np.cumsum(counts)[:-1])
+                    decoded = encoder.library.decode([x.tolist() for x in lists], num_threads=1)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[block.rows], _binary(ids, counts), _binary(starts, counts),
                      _binary(ends, counts), pa.array(decoded, pa.string())],

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from typing import BinaryIO
 
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyops.session import run_dir
@@ -24,16 +24,28 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def with_row_keys(stored: DataFrame, name: str = "row_key") -> DataFrame:
-    """A table as read from Parquet files, with a whole number that is each row's own, the same at every read.
+#: Bytes of files that one task reads by ranges.
+TASK_BYTES = 8 << 20
 
-    It is made of the number of the row's file and the row's place in it.
+
+def deal_by_bytes(ranges: DataFrame, size: Column, *by: str) -> DataFrame:
+    """Deal small rows that stand for ranges of files out among tasks by the bytes to read, not by their own size."""
+    total = ranges.agg(F.sum(size)).first()[0] or 0
+    return ranges.repartition(max(1, -(-total // TASK_BYTES)), *by)
+
+
+def with_row_keys(stored: DataFrame) -> DataFrame:
+    """Each row of a table as read from Parquet files (``row``) with a whole number of its own (``row_key``).
+
+    The number is the same at every read: it is made of the number of the row's
+    file and the row's place in it.
     """
-    file, place = F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place")
-    files = sorted(r[0] for r in stored.select(file).distinct().collect())
-    numbers = stored.sparkSession.createDataFrame(list(zip(files, range(len(files)))), "_file string, _number long")
-    return (stored.select("*", file, place).join(F.broadcast(numbers), "_file")
-            .select(*stored.columns, (F.shiftleft("_number", 40) + F.col("_place")).alias(name)))
+    place = stored.metadataColumn("_metadata")
+    rows = stored.select(F.struct(*(stored[f"`{c}`"] for c in stored.columns)).alias("row"),
+                         place["file_path"].alias("file"), place["row_index"].alias("place"))
+    files = sorted(r.file for r in rows.select("file").distinct().collect())
+    numbers = stored.sparkSession.createDataFrame(list(zip(files, range(len(files)))), "file string, number long")
+    return rows.join(numbers, "file").select((F.shiftleft("number", 40) + F.col("place")).alias("row_key"), "row")
 
 
 def file_system(uri: str) -> tuple[fs.FileSystem, str]:

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyops.llm.store import file_system, stage, write_file
+from skyops.llm.store import deal_by_bytes, file_system, stage, write_file
 from skyops.llm.units import UnitCache
 from skyops.llm.words import Block, find_words, hash_ranges, in_blocks, mapped, LOWER, NOT_SPACE
 from skyops.session import run_dir
@@ -194,7 +194,7 @@ def write_token_files(docs: DataFrame, definition: str, end_id: int, folder: str
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*made)] if made else [[]] * 6, BLOCK_COLUMNS)
 
     ordered = (docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-               .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
+               .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))
     return stage(ordered.mapInArrow(write, "file string, part long, block long, offset long, size long, n_ids long"),
                  "token-blocks")
 
@@ -238,5 +238,5 @@ def read_token_files(blocks: DataFrame) -> DataFrame:
                 pa.array(lengths), pa.Array.from_buffers(pa.binary(), len(lengths), [None, bounds, pa.py_buffer(ids)]),
             ], ["doc_id", "start", "n_tokens", "ids"])
 
-    return placed.repartition("file", "offset").mapInArrow(
+    return deal_by_bytes(placed, F.col("size"), "file", "offset").mapInArrow(
         read, "doc_id long, start long, n_tokens long, ids binary")

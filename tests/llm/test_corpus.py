@@ -26,3 +26,22 @@ def test_copies_with_null_or_repeated_ids_leave_one(spark):
     docs = stage(spark.createDataFrame([(*r, "a", "en") for r in rows], SCHEMA).repartition(3), "documents")
     kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
     assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted(zip(texts, (7, None, 3, 7)))
+
+
+def test_all_stages_keep_odd_columns_and_rows(spark, tmp_path):
+    extra = ["row_key", "row", "file", "place", "_number", "id", "key", "component_id", "kept", "n_tokens_", "a b"]
+    plain = [(i, GOOD.format(i, i * 7) + " ".join(f" w{i}x{k}" for k in range(30)), "a", "en") for i in range(40)]
+    bad = [(50 + i, BAD.format(i, i * 3), "a", "en") for i in range(40)]
+    odd = [(None, plain[3][1], "a", None), (None, None, None, None), (7, plain[7][1], "a", "en"), (99, "", "a", "en")]
+    passage = " ".join(f"item{k}" for k in range(40))
+    rows = [(*r, *map(str, range(len(extra)))) for r in [*plain, *bad, *odd, (100, passage, "a", "en")]]
+    docs = spark.createDataFrame(rows, ", ".join([SCHEMA, *(f"`{c}` string" for c in extra)]))
+    docs.repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(r[0], int(r[0] < 50)) for r in plain + bad], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([("q", passage)], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    got = sorted(r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect())
+    assert got == list(range(40))
+    assert corpus_pipeline.keep_good_quality(spark, stage(docs, "documents"), str(tmp_path)).columns == docs.columns
+
+    docs.limit(0).write.mode("overwrite").parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

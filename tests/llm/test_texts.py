@@ -206,6 +206,10 @@ def test_a_thin_path_is_drawn_towards_its_host(spark):
     assert got[100] < got[101]
 
 
+MIT = ". ".join(w for name in ("mit-grant", "mit-notice") for w in licences.SENTENCES[name]) + "."
+BSD = "\n".join(f"{w}." for name in ("bsd-grant", "bsd-source", "bsd-binary") for w in licences.SENTENCES[name])
+
+
 @pytest.mark.parametrize("text, want", [
     (None, []), ("", []), ("Nothing of the kind.", []),
     ("Calm words.\nReleased under the MIT License.\nMore words.", ["MIT"]),
@@ -216,6 +220,11 @@ def test_a_thin_path_is_drawn_towards_its_host(spark):
      "// list of conditions and the following disclaimer.\n// 2. Redistributions in binary form must reproduce the above "
      "copyright notice,\n// this list of conditions and the following disclaimer in the documentation\n// and/or other "
      "materials provided with the distribution.", ["BSD-2-Clause"]),
+    *((BSD + f"\n3. Neither the name of {holder} nor the names of its contributors may be used to endorse or promote products "
+       "derived from this software without specific prior written permission.", ["BSD-3-Clause"])
+      for holder in ("the University", "the copyright holder", "Some Company, Inc.")),
+    (MIT.replace(" ", " " * 60), ["MIT"]), (MIT.replace(" any ", "\n" + " " * 500 + "any "), ["MIT"]),
+    ("word " * 300000 + ".\n" + MIT, ["MIT"]),
     ("Licensed under CC BY-NC 4.0. Released under the MIT License.", ["CC-BY-NC-4.0", "MIT"]),
 ])
 def test_licences(spark, text, want):
@@ -247,7 +256,14 @@ VERSION = " either version {} of the License, or\n(at your option) any later ver
     (GPL.format(":", "", ",") + VERSION.format(3), ["GPL-3.0-or-later"]),
     (GPL.format(";", "", ";") + VERSION.format(2), ["GPL-2.0-or-later"]),
     (GPL.format(";", "", "."), ["GPL"]),
-    (GPL.format(":", "Affero ", ",") + VERSION.format(3), []),
+    (GPL.format(":", "Affero ", ",") + VERSION.format(3), ["AGPL-3.0-or-later"]),
+    (GPL.format(";", "Lesser ", ";") + VERSION.format("2.1"), ["LGPL-2.1-or-later"]),
+    (GPL.format(";", "Lesser ", ";").replace("program", "library") + VERSION.format(3), ["LGPL-3.0-or-later"]),
+    ("This program and the accompanying materials are made\navailable under the terms of the Eclipse Public License 2.0\n"
+     "which is available at https://www.eclipse.org/legal/epl-2.0/", ["EPL-2.0"]),
+    ("SPDX-License-Identifier: MIT OR Apache-2.0", ["Apache-2.0", "MIT"]),
+    ("SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0) AND BSD-3-Clause\nOther words", ["BSD-3-Clause", "GPL-2.0-or-later"]),
+    ("SPDX-License-Identifier: " + " OR ".join(f"LicenseRef-{i:02}" for i in range(20)), [f"LicenseRef-{i:02}" for i in range(20)]),
     ("This work is licensed under the GNU General Public License, version\n3.", ["GPL-3.0-only"]),
     ("Licensed under the Apache License, Version\n2.0 (the \"License\");\nyou may not use this file except in compliance with "
      "the License.", ["Apache-2.0"]),
