@@ -19,14 +19,15 @@ from skyops.session import read_table
 
 def _without(keyed: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``keyed`` whose row key is not among the rejected ones."""
-    return keyed.join(stage(rejected.select("row_key"), "rejected"), "row_key", "left_anti")
+    return keyed.join(stage(rejected.select("row_key"), "rejected"), "row_key", "left_anti").select("row.*")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the quality classifier does not reject."""
     keyed = with_row_keys(docs)
-    scored = quality.score_documents(keyed, read_table(spark, sf_dir, "labels"), row_key="row_key")
-    return _without(keyed, scored.where("not kept")).select(docs.columns)
+    plain = keyed.select("row_key", "row.doc_id", "row.text", "row.source", "row.lang")
+    scored = quality.score_documents(plain, read_table(spark, sf_dir, "labels"), row_key="row_key")
+    return _without(keyed, scored.where("not kept"))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,12 +38,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group that shares four fifths of its runs of five words, the document with the smallest id."""
     keyed = with_row_keys(docs)
-    groups = neardup.near_duplicates(keyed, size=5, percent=80, doc_id="row_key").select(
+    groups = neardup.near_duplicates(keyed.select("row_key", "row.text"), size=5, percent=80, doc_id="row_key").select(
         F.col("doc_id").alias("row_key"), "component_id")
-    members = stage(groups.join(keyed.select("row_key", "doc_id"), "row_key"), "members")
+    members = stage(groups.join(keyed.select("row_key", "row.doc_id"), "row_key"), "members")
     kept = members.groupBy("component_id").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")).alias("first")).select("first.row_key")
-    return _without(keyed, members.join(kept, "row_key", "left_anti")).select(docs.columns)
+    return _without(keyed, members.join(kept, "row_key", "left_anti"))
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every text, with the byte range that each stands for."""
-    return encode_pieces(docs, queries.tokenizer_file("piece_bpe_32k.model")).drop("decoded").withColumn(
+    return encode_pieces(docs, queries.tokenizer_file("piece_bpe_32k.model"), decode=False).drop("decoded").withColumn(
         "n_tokens", (F.octet_length("ids") / 4).cast("long"))
 
 
