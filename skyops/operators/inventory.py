@@ -194,14 +194,6 @@ def label_deployment(machines: DataFrame) -> DataFrame:
                            power_state().alias("power_state"))
 
 
-def unify_inventory(*shapes: DataFrame) -> DataFrame:
-    """Stack document shapes by column name, keeping duplicates; absent columns are null."""
-    out = shapes[0]
-    for s in shapes[1:]:
-        out = out.unionByName(s, allowMissingColumns=True)
-    return out
-
-
 def tag_value(tags: str, key: str) -> Column:
     """Value of the first tag whose key equals ``key`` ignoring case."""
     vals = F.map_values(F.map_filter(F.col(tags), lambda k, v: F.lower(k) == key.lower()))

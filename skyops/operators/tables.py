@@ -12,8 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from skyops.session import run_dir
 
 
 def latest_change(changes: DataFrame, keys: Sequence[str], seq: str = "seq") -> DataFrame:
@@ -60,6 +63,29 @@ def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], update: S
     return j.select(*out)
 
 
+def _bucket(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
+def write_buckets(df: DataFrame, path: str, keys: Sequence[str], buckets: int = 64) -> None:
+    """Store a snapshot in folders by a hash of its keys, for :func:`upsert_buckets`."""
+    placed = df.withColumn("bucket", _bucket(keys, buckets))
+    placed.repartition(buckets, "bucket").write.mode("overwrite").option(
+        "partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+
+
+def upsert_buckets(spark: SparkSession, path: str, changes: DataFrame, keys: Sequence[str], update: Sequence[str],
+                   buckets: int = 64, seq: str = "seq") -> None:
+    """Apply changes to a snapshot stored by :func:`write_buckets`, rewriting only the buckets that they touch.
+
+    Rows change as in :func:`upsert`, so a run that was broken off is simply
+    repeated. ``buckets`` is the number that the snapshot was written with.
+    """
+    touched = [r.bucket for r in changes.select(_bucket(keys, buckets).alias("bucket")).distinct().collect()]
+    stored = spark.read.parquet(path).where(F.col("bucket").isin(touched)).drop("bucket")
+    write_buckets(upsert(stored, changes, keys, update, seq), path, keys, buckets)
+
+
 def patch_rows(target: DataFrame, changes: DataFrame, keys: Sequence[str], update: Sequence[str],
                seq: str = "seq") -> tuple[DataFrame, DataFrame]:
     """Patch matching rows -- a null field keeps the old value -- and reject changes for unknown keys.
@@ -135,14 +161,13 @@ def insert_checked(target: DataFrame, rows: DataFrame, owners: DataFrame, owner_
 
 
 def delete_checked(target: DataFrame, requests: DataFrame, blockers: DataFrame, children: DataFrame,
-                   key: str = "hub_id", version: str = "version",
-                   expected: str = "expected_version") -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Decide each delete request and cascade to child rows.
+                   key: str = "hub_id", version: str = "version", expected: str = "expected_version") -> DataFrame:
+    """Decide each delete request: ``key``, ``status`` and ``events_removed``.
 
     ``blocked`` when a blocker row references the key, ``stale`` when the
     version differs, ``missing`` when there is no such row, else ``deleted``
-    with ``events_removed`` counting its child rows. Returns
-    ``(outcomes, remaining_rows, remaining_children)``.
+    with ``events_removed`` counting its child rows. Store the outcomes, then
+    give them to :func:`without_deleted` for the rows and the children.
     """
     blocked = blockers.select(F.col(key).alias("_bk")).distinct().withColumn("_blocked", F.lit(True))
     child_counts = children.groupBy(F.col(key).alias("_ck")).agg(F.count(F.lit(1)).alias("_n"))
@@ -154,11 +179,14 @@ def delete_checked(target: DataFrame, requests: DataFrame, blockers: DataFrame,
                .when(F.col("_blocked"), F.lit("blocked"))
                .when(~F.col(expected).eqNullSafe(F.col("_tv")), F.lit("stale"))
                .otherwise(F.lit("deleted")))
-    outcomes = r.select(key, status.alias("status"),
-                        F.when(status == "deleted", F.coalesce(F.col("_n"), F.lit(0)))
-                         .otherwise(F.lit(0)).cast("bigint").alias("events_removed"))
-    gone = outcomes.where(F.col("status") == "deleted").select(key)
-    return outcomes, target.join(gone, key, "left_anti"), children.join(gone, key, "left_anti")
+    return r.select(key, status.alias("status"),
+                    F.when(status == "deleted", F.coalesce(F.col("_n"), F.lit(0)))
+                     .otherwise(F.lit(0)).cast("bigint").alias("events_removed"))
+
+
+def without_deleted(rows: DataFrame, outcomes: DataFrame, key: str = "hub_id") -> DataFrame:
+    """Rows, or children, whose key no outcome of :func:`delete_checked` deleted."""
+    return rows.join(outcomes.where(F.col("status") == "deleted").select(key), key, "left_anti")
 
 
 def transition_state(allocations: DataFrame, pools: DataFrame, changes: DataFrame, now: Column,
@@ -204,6 +232,21 @@ def evolve_and_backfill(df: DataFrame, new_columns: Mapping[str, tuple[str, obje
     return out
 
 
+def number_rows(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Rows numbered from 1 by ``order``, without bringing them together in one task.
+
+    Ranges of the order are written to the shared folder, one for each task.
+    Each range is numbered by itself, after the rows of all ranges before it.
+    """
+    path = run_dir(df.sparkSession, "numbered")
+    df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).write.parquet(path)
+    stored = df.sparkSession.read.schema(StructType([*df.schema.fields]).add("_range", "integer")).parquet(path)
+    counts = stored.groupBy("_range").agg(F.count("*").alias("_n"))  # one row for each range
+    before = counts.select("_range", (F.sum("_n").over(Window.orderBy("_range")) - F.col("_n")).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return stored.join(before, "_range").withColumn(name, F.col("_before") + within).drop("_range", "_before")
+
+
 def capacity_slots(pools: DataFrame, limit: int) -> DataFrame:
     """Free units as slots in the order they are taken: most free left first, ties to the lowest id.
 
@@ -213,30 +256,23 @@ def capacity_slots(pools: DataFrame, limit: int) -> DataFrame:
     """
     lo = F.greatest(F.col("free") - F.lit(int(limit)) + 1, F.lit(1))
     levels = pools.where(F.col("free") > 0).select(
-        "pool_id", F.explode(F.sequence(F.col("free"), lo, F.lit(-1))).alias("level"))
-    order = Window.orderBy(F.col("level").desc(), F.col("pool_id").asc())
-    return levels.orderBy(F.col("level").desc(), F.col("pool_id").asc()).limit(int(limit)) \
-                 .withColumn("slot", F.row_number().over(order))
+        "pool_id", F.explode(F.sequence(-F.col("free"), -lo)).alias("level"))
+    return number_rows(levels, ["level", "pool_id"], "slot")
 
 
 def assign_capacity(requests: DataFrame, pools: DataFrame, total_free: int, now: Column,
                     key: str = "hub_id", expiry_minutes: int = 60) -> DataFrame:
     """Give each request, in key order, the next free slot; requests beyond the free total are rejected.
 
-    Only the first ``total_free`` requests can be served, so they are cut with
-    a distributed top-n before being numbered; the rest are rejected by an
-    anti join. Expiry is ``now`` plus ``expiry_minutes``.
+    Requests and free units are numbered range by range and joined on their
+    number, so neither passes through one task. Expiry is ``now`` plus
+    ``expiry_minutes``.
     """
-    n = max(int(total_free), 0)
     expiry = F.timestamp_micros(F.unix_micros(now) + F.lit(int(expiry_minutes) * 60_000_000))
-    served = (requests.select(key).orderBy(key).limit(n)
-                      .withColumn("slot", F.row_number().over(Window.orderBy(key))))
-    slots = capacity_slots(pools, n)
-    got = served.join(slots, "slot", "left").select(
-        key, "pool_id", F.when(F.col("pool_id").isNull(), F.lit("rejected")).otherwise(F.lit("assigned")).alias("status"))
-    rest = requests.select(key).join(served.select(key), key, "left_anti").select(
-        key, F.lit(None).cast("bigint").alias("pool_id"), F.lit("rejected").alias("status"))
-    return got.unionByName(rest).withColumn("expiry", expiry)
+    slots = capacity_slots(pools, max(int(total_free), 1))
+    served = number_rows(requests.select(key), [key], "slot").join(slots, "slot", "left")
+    return served.select(key, "pool_id", F.when(F.col("pool_id").isNull(), F.lit("rejected")).otherwise(
+        F.lit("assigned")).alias("status"), expiry.alias("expiry"))
 
 
 def take_capacity(pools: DataFrame, assignments: DataFrame) -> DataFrame:

@@ -92,3 +92,57 @@ def test_transition_rules(spark):
     assert not got["a"].changed and got["a"].state == "Deleting" and got["a"].expiry == t
     assert got["b"].changed and got["b"].expiry.astimezone(dt.timezone.utc).hour == 0
     assert got["c"].state == "Restoring" and got["c"].expiry.astimezone(dt.timezone.utc).hour == 1
+
+
+def test_a_small_change_rewrites_only_its_buckets(spark, tmp_path):
+    rows = spark.createDataFrame([(i, i, "a", 1) for i in range(200)], "hub_id long, units int, sku string, version long")
+    folder = tmp_path / "hubs"
+    T.write_buckets(rows, str(folder), ["hub_id"], buckets=16)
+    before = {f for f in folder.rglob("*.parquet")}
+    changes = spark.createDataFrame([(7, 70, None, 1, 1), (500, 5, "n", 1, 1)], "hub_id long, units int, sku string, version long, seq int")
+    for _ in range(2):  # repeating the changes alters nothing
+        T.upsert_buckets(spark, str(folder), changes, ["hub_id"], ["units", "sku"], buckets=16)
+        table = spark.read.parquet(str(folder))
+        got = {r.hub_id: (r.units, r.sku) for r in table.collect()}
+        assert got == {i: (i, "a") for i in range(200)} | {7: (70, None), 500: (5, "n")} and table.count() == 201
+        touched = {f.parent for f in before ^ set(folder.rglob("*.parquet"))}
+        assert {f.name for f in touched} == {f"bucket={r.bucket}" for r in table.where("hub_id in (7, 500)").collect()}
+
+
+def test_rows_are_numbered_in_order_over_all_ranges(spark):
+    rows = spark.createDataFrame([(i * 37 % 1000, "x") for i in range(1000)], "k int, v string").repartition(7)
+    got = T.number_rows(rows, ["k"], "number").collect()
+    assert sorted((r.k, r.number) for r in got) == [(i, i + 1) for i in range(1000)]
+
+
+def test_versioned_changes_worked_example(spark):
+    hubs = spark.createDataFrame([(1, 10, 3, "Active"), (2, 20, 5, "Active"), (3, 30, 1, "Deleted"), (4, 40, 2, "Active")],
+                                 "hub_id long, units int, version long, state string")
+    changes = spark.createDataFrame([(1, 11, 3), (2, 21, 4), (3, 31, 1), (4, 41, None), (9, 91, 1)],
+                                    "hub_id long, units int, expected_version long")
+    outcomes = T.apply_versioned(hubs, changes, ["hub_id"], ["units"])
+    assert sorted(tuple(r) for r in outcomes.collect()) == [
+        (1, "applied", 11, 4), (2, "stale", 20, 5), (3, "stale", 30, 1), (4, "applied", 41, 3), (9, "missing", 91, None)]
+    after = T.apply_outcomes(hubs, outcomes, ["hub_id"], ["units"])
+    assert sorted(tuple(r) for r in after.collect()) == [
+        (1, 11, 4, "Active"), (2, 20, 5, "Active"), (3, 30, 1, "Deleted"), (4, 41, 3, "Active")]
+
+
+def test_checked_deletes_worked_example(spark):
+    hubs = spark.createDataFrame([(1, 1), (2, 1), (3, 7), (4, 1)], "hub_id long, version long")
+    requests = spark.createDataFrame([(1, 1), (2, 1), (3, 6), (9, 1)], "hub_id long, expected_version long")
+    blockers = spark.createDataFrame([(2,), (2,)], "hub_id long")
+    events = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (4, "d")], "hub_id long, e string")
+    outcomes = T.delete_checked(hubs, requests, blockers, events)
+    assert sorted(tuple(r) for r in outcomes.collect()) == [(1, "deleted", 2), (2, "blocked", 0), (3, "stale", 0), (9, "missing", 0)]
+    assert sorted(r.hub_id for r in T.without_deleted(hubs, outcomes).collect()) == [2, 3, 4]
+    assert sorted(r.e for r in T.without_deleted(events, outcomes).collect()) == ["c", "d"]
+
+
+def test_released_units_return_to_their_pools(spark):
+    allocations = spark.createDataFrame([("a", 1), ("b", 1), ("c", 2), ("d", 1)], "resource_name string, pool_id long")
+    pools = spark.createDataFrame([(1, 0), (2, 5), (3, 9)], "pool_id long, free int")
+    names = spark.createDataFrame([("a",), ("b",), ("b",), ("unknown",)], "resource_name string")
+    after, left = T.release_capacity(allocations, pools, names)
+    assert sorted((r.pool_id, r.free, r.released) for r in after.collect()) == [(1, 2, 2), (2, 5, 0), (3, 9, 0)]
+    assert sorted(r.resource_name for r in left.collect()) == ["c", "d"]
