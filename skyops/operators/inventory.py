@@ -108,6 +108,53 @@ def flatten_extensions(machines: DataFrame, keep: Sequence[str] = ("machine_id",
                     .select(*keep, F.col("extension_index").cast("int"), "_e.*"))
 
 
+_OCTET = r"(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+_IPV4 = rf"({_OCTET}\.){{3}}{_OCTET}"
+
+
+def _ipv4(text: Column) -> Column:
+    """An IPv4 address as a number; null for any other text."""
+    parts = F.transform(F.split(text, r"\."), lambda part: part.try_cast("long"))
+    return F.when(text.rlike(f"^{_IPV4}$"), F.aggregate(parts, F.lit(0).cast("long"), lambda total, part: total * 256 + part))
+
+
+def _in_range(address: Column, prefix: Column) -> Column:
+    """Whether a range ``a.b.c.d/n`` holds an address."""
+    free_bits = F.lit(32) - F.substring_index(prefix, "/", -1).try_cast("int")
+    network = _ipv4(F.substring_index(prefix, "/", 1))
+    return prefix.rlike(rf"^{_IPV4}/(3[0-2]|[12]?[0-9])$") & (
+        F.call_function("shiftright", _ipv4(address), free_bits) == F.call_function("shiftright", network, free_bits))
+
+
+def exposed_machines(machines: DataFrame, groups: DataFrame, ports: Sequence[int] = (22, 3389)) -> DataFrame:
+    """Ports of each machine's interfaces that the internet can reach, with the priority of the rule that opens them.
+
+    Inbound TCP rules for traffic from anywhere are weighed as the network does:
+    of those that cover a port and one of the interface's addresses, the ones
+    with the lowest priority number decide, and all of them must allow. A port
+    without such a rule is closed. Rules with a missing field, or an address in
+    another form than a range, don't count. Names and kinds are compared ignoring case.
+    """
+    rule = lambda field: F.col(f"rule.{field}")
+    named = groups.select(F.lower("nsg_id").alias("_group"), F.explode("rules").alias("rule")).where(
+        (F.lower(rule("direction")) == "inbound") & F.lower(rule("protocol")).isin("tcp", "*")
+        & F.lower(rule("source_prefix")).isin("internet", "0.0.0.0/0", "*")).withColumn("port", F.explode(F.array(*map(F.lit, ports))))
+    low, high = (F.regexp_extract(rule("destination_ports"), "^([0-9]+)-([0-9]+)$", k).try_cast("int") for k in (1, 2))
+    covers = rule("destination_ports").isin("*") | (rule("destination_ports") == F.col("port").cast("string")) | F.col("port").between(low, high)
+    opened = named.where(covers & rule("priority").isNotNull() & rule("access").isNotNull()).select(
+        "_group", "port", rule("priority").alias("priority"), rule("destination_prefix").alias("_to"),
+        (F.lower(rule("access")) == "allow").alias("_allows"))
+    interfaces = machines.select("machine_id", F.explode("nics").alias("nic")).select(
+        "machine_id", F.col("nic.nic_id").alias("nic_id"), F.lower("nic.nsg_id").alias("_group"),
+        F.col("nic.ip_configurations.private_ip").alias("_addresses")).distinct()
+    reached = interfaces.join(opened, "_group").where(
+        (F.col("_to") == "*") | F.exists("_addresses", lambda a: F.coalesce(_in_range(a, F.col("_to")), F.lit(False))))
+    interface = ["machine_id", "nic_id", "_group", "_addresses", "port"]
+    deciding = reached.groupBy(*interface, "priority").agg(F.every("_allows").alias("open")).groupBy(*interface).agg(
+        F.min(F.struct("priority", "open")).alias("first"))
+    return deciding.where("first.open").select("machine_id", "nic_id", "port", "first.priority").distinct()
+
+
 def machine_interfaces(machines: DataFrame, keep: Sequence[str] = ("machine_id",)) -> DataFrame:
     """One row per network interface with its first IP configuration lifted to columns."""
     nics = machines.select(*keep, F.explode("nics").alias("_n"))

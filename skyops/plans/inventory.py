@@ -288,3 +288,30 @@ def decode_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def expand_security_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every security rule of every machine's interfaces, for all inventory runs."""
     return I.expand_security_rules(read_table(spark, tables_dir, "machines"), read_table(spark, tables_dir, "security_groups"))
+
+
+def exposed_machines_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Machines of the newest run whose remote login ports can be reached from the internet."""
+    return I.exposed_machines(_newest(spark, tables_dir), read_table(spark, tables_dir, "security_groups"))
+
+
+EXPOSED_MACHINES_SQL = NEWEST_RUN_CTE + """,
+i AS (SELECT machine_id, n.nic_id, lower(n.nsg_id) AS g, n.ip_configurations AS ips FROM (SELECT machine_id, unnest(nics) AS n FROM m)),
+r AS (SELECT lower(nsg_id) AS g, r.*, unnest([22, 3389]) AS port FROM (SELECT nsg_id, unnest(rules) AS r FROM security_groups)),
+o AS (SELECT g, port, priority, lower(access) = 'allow' AS allows, destination_prefix AS dest,
+             string_split(split_part(destination_prefix, '/', 1), '.') AS net,
+             CAST(pow(2, 32 - TRY_CAST(nullif(split_part(destination_prefix, '/', 2), '') AS INTEGER)) AS BIGINT) AS width
+      FROM r WHERE lower(direction) = 'inbound' AND lower(protocol) IN ('tcp', '*') AND priority IS NOT NULL
+        AND lower(source_prefix) IN ('internet', '0.0.0.0/0', '*') AND access IS NOT NULL
+        AND (destination_ports IN ('*', CAST(port AS VARCHAR))
+             OR (contains(destination_ports, '-') AND port BETWEEN CAST(split_part(destination_ports, '-', 1) AS INTEGER)
+                                                              AND CAST(split_part(destination_ports, '-', 2) AS INTEGER)))),
+a AS (SELECT machine_id, nic_id, g, ips, string_split(unnest(ips).private_ip, '.') AS ip FROM i),
+hit AS (SELECT i.machine_id, i.nic_id, i.ips, o.g, port, priority, allows FROM i JOIN o USING (g) WHERE dest = '*'
+        UNION SELECT a.machine_id, a.nic_id, a.ips, o.g, port, priority, allows FROM a JOIN o USING (g)
+        WHERE width IS NOT NULL AND len(ip) = 4
+          AND (CAST(ip[1] AS BIGINT) * 16777216 + CAST(ip[2] AS BIGINT) * 65536 + CAST(ip[3] AS BIGINT) * 256 + CAST(ip[4] AS BIGINT)) // width
+            = (CAST(net[1] AS BIGINT) * 16777216 + CAST(net[2] AS BIGINT) * 65536 + CAST(net[3] AS BIGINT) * 256 + CAST(net[4] AS BIGINT)) // width),
+first AS (SELECT * FROM hit QUALIFY priority = min(priority) OVER (PARTITION BY machine_id, nic_id, ips, g, port))
+SELECT DISTINCT machine_id, nic_id, port, priority FROM first GROUP BY machine_id, nic_id, ips, g, port, priority HAVING bool_and(allows)
+"""

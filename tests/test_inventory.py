@@ -17,6 +17,7 @@ CASES = [
     (P.disk_storage_accounts, P.DISK_ACCOUNTS_SQL),
     (P.machine_network_interfaces, P.INTERFACES_SQL),
     (P.unify_inventory, P.UNIFY_INVENTORY_SQL),
+    (P.exposed_machines_report, P.EXPOSED_MACHINES_SQL),
     (P.split_resource_ids, P.SPLIT_RESOURCE_IDS_SQL),
 ]
 
@@ -56,3 +57,18 @@ def test_unknown_names_ignore_case_and_spaces(spark):
     req = spark.createDataFrame([(" VM1 ",), ("vm2",), ("vm2",), (None,)], "requested string")
     known = spark.createDataFrame([("vm1",)], "name string")
     assert sorted(r.requested for r in I.unknown_names(req, known).collect() if r.requested) == ["vm2"]
+
+
+def test_the_first_rules_that_cover_a_port_decide(spark):
+    rule = "name string, protocol string, source_ports string, destination_ports string, source_prefix string, destination_prefix string, access string, priority int, direction string"
+    anywhere = lambda ports, to, access, priority, protocol="TCP": ("r", protocol, "*", ports, "Internet", to, access, priority, "Inbound")
+    # Made-up groups: one opens port 22 for a range, one denies what a later rule allows, one ties.
+    groups = [("/g/A", [anywhere("20-30", "10.0.0.7/24", "Allow", 100), anywhere("*", "*", "Deny", 200), anywhere("22", "10.0.0.5", "Deny", 1)]),
+              ("/g/b", [anywhere("3389", "*", "Deny", 5), anywhere("3389", "*", "Allow", 6), anywhere("22", "*", "Allow", 9, "Udp")]),
+              ("/g/c", [anywhere("22", "*", "Allow", 5), anywhere("22", "*", "Deny", 5), anywhere("3389", "*", "allow", None), anywhere("3389", "*", "allow", 7)])]
+    nic = "array<struct<nic_id string, nsg_id string, ip_configurations array<struct<private_ip string, subnet_id string>>>>"
+    machines = [("m1", [("n1", "/G/a", [("10.0.0.200", None)]), ("n2", "/g/a", [("10.0.1.200", None), (None, None)])]),
+                ("m2", [("n3", "/g/B", []), ("n4", "/g/c", None), ("n5", None, [])])]
+    got = I.exposed_machines(spark.createDataFrame(machines, f"machine_id string, nics {nic}"),
+                             spark.createDataFrame(groups, f"nsg_id string, rules array<struct<{rule}>>"))
+    assert sorted(tuple(r) for r in got.collect()) == [("m1", "n1", 22, 100), ("m2", "n4", 3389, 7)]
