@@ -120,7 +120,7 @@ class BenchmarkBlock:
             follows=np.unique(window[next_] * len(hashes) + window[next_ + 1]))
 
 
-@functools.lru_cache(maxsize=1)
+@functools.lru_cache(maxsize=8)  # about 100 MB
 def _load(file: str) -> BenchmarkBlock:
     system, path = file_system(file)
     with system.open_input_file(path) as source, np.load(io.BytesIO(source.read())) as fields:
@@ -147,6 +147,16 @@ def write_benchmark(items: DataFrame, item_id: str = "item_id", text: str = "tex
     return sorted(r.file for r in named.mapInArrow(write, "file string").collect())
 
 
+def _outermost(matches: set[tuple[int, int]]) -> list[dict[str, int]]:
+    """The matches, as first word and number of words, that lie in no other."""
+    out, reached = [], 0
+    for first, n in sorted(matches, key=lambda m: (m[0], -m[1])):
+        if first + n > reached:
+            out.append({"first_word": first, "n_words": n})
+            reached = first + n
+    return out
+
+
 class Passages:
     """What a block of documents shares with the benchmark."""
 
@@ -171,6 +181,13 @@ class Passages:
             names = benchmark.items[benchmark.item_of[ragged(benchmark.items_from[pairs[1]], sizes)]]
             for row, name in zip(np.repeat(pairs[0], sizes).tolist(), names.tolist()):
                 self.items[row].add(name)
+            # Only whole windows continue each other, and at each word at most one of them starts.
+            whole = benchmark.lengths[window] == WINDOW
+            for row, a, b in zip(*(x[~whole].tolist() for x in (doc, at - words.firsts[doc], ends - at))):
+                matches[row].add((a, b))
+            at, window, ends, doc = (x[whole] for x in (at, window, ends, doc))
+            if not len(at):
+                continue
             step = window[:-1] * len(benchmark.hashes) + window[1:]
             joined = (at[1:] == at[:-1] + 1) & (doc[1:] == doc[:-1]) & np.isin(step, benchmark.follows)
             opens = np.flatnonzero(np.concatenate([[True], ~joined]))
@@ -178,7 +195,7 @@ class Passages:
             for row, a, b in zip(doc[opens].tolist(), (at[opens] - words.firsts[doc[opens]]).tolist(),
                                  (ends[closes] - at[opens]).tolist()):
                 matches[row].add((a, b))
-        self.matches = [[{"first_word": a, "n_words": b} for a, b in sorted(own)] for own in matches]
+        self.matches = [_outermost(own) for own in matches]
         covered = np.concatenate([[0], np.cumsum(np.cumsum(marks[:-1]) > 0)])
         self.n_hit = np.diff(covered[words.firsts])
 
@@ -192,7 +209,7 @@ def find_passages(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", tex
     shorter one. Columns: ``doc_id``, ``n_words``, ``n_hit`` (words inside any
     occurrence of a window), ``items`` (ids, as strings, of items with occurring
     windows; a null id is the empty string) and ``matches`` (longest verbatim
-    matches by first word and number of words). A null or empty text has no
+    matches by first word and number of words, those inside a longer one left out). A null or empty text has no
     words; repeated rows all stay; other columns are left out.
     """
     files = write_benchmark(items, item_id, item_text)

@@ -117,7 +117,7 @@ def test_near_duplicates_equal_brute_force(spark):
 
 def test_passages_equal_brute_force(spark, odd_docs):
     passage = " ".join(f"w{i}" for i in range(30))
-    items = [(1, passage), (2, "Same TEXT"), (3, None), (4, "the"), (5, passage), (6, "")]
+    items = [(1, passage), (2, "Same TEXT"), (3, None), (4, "the"), (5, passage), (6, ""), (7, "w10"), (8, "w19 W20")]
     texts = [*ODD, "x " + passage, " ".join(passage.split()[5:17]), " ".join(passage.split()[5:19]) + " w0 w1"]
     docs = spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(texts)], SCHEMA)
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
