@@ -33,9 +33,9 @@ def field_count(line: Column) -> Column:
 def client_address(addr: Column) -> Column:
     """The address without its port: the text before the last ``:``.
 
-    ``[ipv6]:port`` keeps the bracketed address; text with no ``:`` is kept.
+    ``[ipv6]:port`` keeps the bracketed address; ``[ipv6]`` and text with no ``:`` are kept.
     """
-    return F.when(addr.contains(":"), F.regexp_extract(addr, r"^(.*):[^:]*$", 1)).otherwise(addr)
+    return F.when(addr.contains(":") & ~addr.endswith("]"), F.regexp_extract(addr, r"^(.*):[^:]*$", 1)).otherwise(addr)
 
 
 def seven_digit_time(text: Column) -> Column:

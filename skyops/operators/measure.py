@@ -140,15 +140,18 @@ def count_with_total(df: DataFrame, by: str, total_label: str = "Total",
 
 
 def summary_with_series(df: DataFrame, value: str, by: Sequence[str], interval_seconds: int,
-                        ts: str = "ts") -> DataFrame:
+                        ts: str = "ts", once: bool = False) -> DataFrame:
     """Per key, the total of ``value`` and its ordered per-bucket series.
 
     Two aggregates: per key and bucket, then per key. The series holds one
     element per non-empty bucket, so its length is bounded by the time span,
-    not by the number of rows.
+    not by the number of rows. With ``once``, exact repeats of a row count once;
+    they are removed in the shuffle that the first aggregate needs anyway.
     """
-    per_bucket = (df.groupBy(*by, bucket_start(ts, interval_seconds).alias("bucket_start"))
-                    .agg(F.sum(value).alias("value")))
+    placed = df.withColumn("bucket_start", bucket_start(ts, interval_seconds))
+    if once:
+        placed = distinct_rows(placed, [*by, "bucket_start"])
+    per_bucket = placed.groupBy(*by, "bucket_start").agg(F.sum(value).alias("value"))
     return per_bucket.groupBy(*by).agg(
         F.sum("value").alias("total"),
         F.sort_array(F.collect_list(F.struct("bucket_start", "value"))).alias("series"),

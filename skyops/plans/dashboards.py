@@ -131,11 +131,7 @@ GROUP BY resource_id
 def summary_with_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per web site, total requests and the ordered hourly series behind its sparkline."""
     web = S.search(_samples(spark, tables_dir), "webapp", {"metric_name": "Requests"})
-    web = web.where(F.col("average").isNotNull())
-    # Repeats are removed within the (site, hour) partitioning the series aggregate needs.
-    with_bucket = web.withColumn("_hour", M.bucket_start("ts", 3600))
-    unique = M.distinct_rows(with_bucket, ["server_name", "_hour"]).drop("_hour")
-    out = M.summary_with_series(unique, "average", ["server_name"], 3600)
+    out = M.summary_with_series(web.where(F.col("average").isNotNull()), "average", ["server_name"], 3600, once=True)
     return out.select("server_name", "total", "series")
 
 

@@ -41,7 +41,7 @@ requests AS (
          TRY_CAST({_field_sql(4)} AS INTEGER) AS status_code, TRY_CAST({_field_sql(5)} AS INTEGER) AS e2e_latency,
          TRY_CAST({_field_sql(6)} AS INTEGER) AS server_latency, {_field_sql(7)} AS auth_type,
          {_field_sql(8)} AS requester, {_field_sql(10)} AS service, {_field_sql(12)} AS resource,
-         CASE WHEN contains({_field_sql(15)}, ':') THEN regexp_extract({_field_sql(15)}, '^(.*):[^:]*$', 1)
+         CASE WHEN contains({_field_sql(15)}, ':') AND NOT suffix({_field_sql(15)}, ']') THEN regexp_extract({_field_sql(15)}, '^(.*):[^:]*$', 1)
               ELSE {_field_sql(15)} END AS client_ip,
          {_field_sql(27)} AS user_agent,
          TRY_CAST({_field_sql(18)} AS BIGINT) AS request_bytes, TRY_CAST({_field_sql(20)} AS BIGINT) AS response_bytes

@@ -79,3 +79,12 @@ def test_regional_revenue_matches_sql_up_to_the_order_of_addition(spark, sf001,
         want = sorted(duck(tables).execute(D.REGIONAL_REVENUE_SQL).fetchall(), key=key)
         assert [r[:4] for r in got] == [r[:4] for r in want] and len(got) > 0
         assert [r[4] for r in got] == pytest.approx([r[4] for r in want], rel=1e-12)
+
+
+def test_a_series_without_repeats_takes_two_shuffles(spark, sf0001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = D.summary_with_series(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert plan.count("Exchange hashpartitioning") == 2

@@ -64,9 +64,9 @@ def test_field_count_handles_quotes_and_truncation(spark):
 
 
 def test_client_address(spark):
-    df = spark.createDataFrame([("10.0.0.1:443",), ("[2001:db8::1]:80",), ("host",), (None,)], "a string")
+    df = spark.createDataFrame([("10.0.0.1:443",), ("[2001:db8::1]:80",), ("[2001:db8::1]",), ("host",), (None,)], "a string")
     got = [r[0] for r in df.select(L.client_address(F.col("a"))).collect()]
-    assert got == ["10.0.0.1", "[2001:db8::1]", "host", None]
+    assert got == ["10.0.0.1", "[2001:db8::1]", "[2001:db8::1]", "host", None]
 
 
 def test_ingest_volume_matches_sql(spark, sf001):
