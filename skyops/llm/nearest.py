@@ -25,6 +25,8 @@ CELLS = 256
 #: Queries of one file, and scores held at once.
 QUERIES = 4096
 SCORES = 1 << 22
+#: Vectors that a task holds with their cells at once.
+BLOCK = 1 << 16
 
 
 def _whole(batches: Iterable[pa.RecordBatch], scale: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -56,12 +58,13 @@ class Approximation:
         self.width = np.maximum((exact.max(axis=0, initial=-np.inf) - self.low) / (CELLS - 1), 1e-9)
         self.cells = np.rint((exact - self.low) / self.width).astype(np.uint8)
         self.largest = np.abs(exact).max(initial=0)
+        self.places = self.cells.T.astype(np.float64)
 
     def search(self, ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Query id, vector id and score of each query's k best vectors, its own id left out."""
         real = queries.astype(np.float64)
         # Scores from cell centres, and how far the true ones may lie from them, rounding included.
-        centres = (real * self.width) @ self.cells.T.astype(np.float64) + (real @ self.low)[:, None]
+        centres = (real * self.width) @ self.places + (real @ self.low)[:, None]
         slack = np.abs(real) @ self.width * 0.5 + np.abs(real).sum(axis=1) * (self.largest + 1) * 1e-12 + 1
         own = np.flatnonzero(np.isin(ids, self.ids))
         for q in own:
@@ -132,17 +135,25 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024,
     files = sorted(r.file for r in usable.dropDuplicates(["vec_id"]).mapInArrow(write, "file string").collect())
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
+        waiting: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
         for ids, values in _whole(batches, scale):
-            parts.setdefault(values.shape[1], []).append((ids, values))
-        known = {size: Approximation(*(np.concatenate(c) for c in zip(*own))) for size, own in parts.items()}
-        for file in files if known else []:
+            own = waiting.setdefault(values.shape[1], [])
+            own.append((ids, values))
+            if sum(len(i) for i, _ in own) >= BLOCK:
+                yield from answer(waiting.pop(values.shape[1]))
+        for own in waiting.values():
+            yield from answer(own)
+
+    def answer(vectors: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        """The best vectors of one block for every query of their length."""
+        part = Approximation(*(np.concatenate(c) for c in zip(*vectors)))
+        step = max(1, SCORES // len(part.ids))
+        for file in files:
             system, path = file_system(file)
             with system.open_input_file(path) as source, np.load(io.BytesIO(source.read()), allow_pickle=True) as own:
                 ids, values = own["ids"], own["values"]
-            if (part := known.get(values.shape[1])) is None:
+            if values.shape[1] != part.vectors.shape[1]:
                 continue
-            step = max(1, SCORES // len(part.ids))
             for first in range(0, len(ids), step):
                 found = part.search(ids[first:first + step], values[first:first + step], k)
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in found], ["query_id", "vec_id", "score"])

@@ -80,12 +80,15 @@ def _logit(p: Column) -> Column:
     return F.log(p / (1 - p))
 
 
-def _strength(sites: DataFrame, mean: Column) -> Column:
-    """How many documents the prior of a site counts for: fewer, the more sites differ from each other."""
+def _strength(mean: Column, whole: Column, groups: Column) -> Column:
+    """How many documents the prior of a site counts for: fewer, the more sites differ from the mean they are drawn to.
+
+    ``whole`` is the number of documents behind that mean, ``groups`` how many such means there are.
+    """
     share = F.col("good") / F.col("n")
     within = F.sum(F.col("squares") - F.col("good") * share) / F.greatest(F.sum("n") - F.count("*"), F.lit(1))
-    between = F.sum(F.col("n") * (share - mean) ** 2) - (F.count("*") - 1) * within
-    room = F.sum("n") - F.sum(F.col("n") * F.col("n")) / F.sum("n")
+    between = F.sum(F.col("n") * (share - mean) ** 2) - (F.count("*") - groups) * within
+    room = F.sum(F.col("n") - F.col("n") * F.col("n") / whole)
     return F.least(F.greatest(within / F.greatest(between / F.greatest(room, F.lit(1.0)), F.lit(1e-6)), F.lit(1.0)), F.lit(1e4))
 
 
@@ -134,15 +137,16 @@ def score_documents(docs: DataFrame, labels: DataFrame, host: str = "source", pa
               F.sum(F.col("evidence") ** 2).alias("squares"))
     paths = stage(judged.where("evidence is not null").groupBy("host", "path").agg(*totals), "sites")
     hosts = stage(paths.groupBy("host").agg(*(F.sum(c).alias(c) for c in ("n", "good", "squares"))), "sites")
-    overall = hosts.agg(F.sum("good") / F.sum("n")).first()[0]
+    overall, documents = hosts.agg(F.sum("good") / F.sum("n"), F.sum("n")).first()
     mean = F.lit(float(overall if overall is not None else 0.5))
-    of_host, of_path = (float(s.agg(_strength(s, mean)).first()[0] or 1.0) for s in (hosts, paths))
-    sites = stage(paths.join(hosts.select("host", F.col("n").alias("host_n"), F.col("good").alias("host_good")), "host")
-                  .drop("squares"), "sites")
+    sites = stage(paths.join(hosts.select("host", F.col("n").alias("host_n"), F.col("good").alias("host_good")), "host"), "sites")
+    # Hosts differ from the overall mean, paths from that of their own host.
+    of_host = hosts.agg(_strength(mean, F.lit(documents or 1), F.lit(1))).first()[0] or 1.0
+    of_path = sites.agg(_strength(F.col("host_good") / F.col("host_n"), F.col("host_n"), F.count_distinct("host"))).first()[0] or 1.0
 
     own = F.col("evidence")
-    at_host = (F.col("host_good") - own + of_host * mean) / (F.col("host_n") - 1 + of_host)
-    prior = F.greatest(F.least((F.col("good") - own + of_path * at_host) / (F.col("n") - 1 + of_path),
+    at_host = (F.col("host_good") - own + float(of_host) * mean) / (F.col("host_n") - 1 + of_host)
+    prior = F.greatest(F.least((F.col("good") - own + float(of_path) * at_host) / (F.col("n") - 1 + of_path),
                                F.lit(1 - LEAST)), F.lit(LEAST))
     joined = judged.join(sites, ["host", "path"], "left").withColumn("site_prior", prior)
     # The classifier's own prior is that of all documents; the site's takes its place.
