@@ -1,5 +1,6 @@
 """Operators on whole texts against libraries and brute force. All texts are made up for the tests."""
 
+import itertools
 import os
 import re
 from collections import defaultdict
@@ -182,6 +183,21 @@ def test_a_switch_inside_a_text_is_labelled_word_by_word():
     assert known[0].argmax(axis=1).tolist() == [1] * 6 + [0] * 6
 
 
+def test_label_probabilities_equal_the_sum_over_all_sequences():
+    random = np.random.default_rng(4)
+    emitted, between = random.normal(size=(2, 5, 3)), random.normal(size=(3, 3))
+    known, steps = language.LanguageModel(list("abc"), np.zeros((1, 3)), between).posteriors(emitted)
+    want, want_steps = np.zeros((2, 5, 3)), np.zeros((3, 3))
+    for chain in range(2):
+        weights = {labels: np.exp(sum(emitted[chain, t, k] for t, k in enumerate(labels)) + sum(between[a, b] for a, b in zip(labels, labels[1:])))
+                   for labels in itertools.product(range(3), repeat=5)}
+        for labels, weight in weights.items():
+            share = weight / sum(weights.values())
+            want[chain, range(5), labels] += share
+            np.add.at(want_steps, (labels[:-1], labels[1:]), share)
+    assert known == pytest.approx(want) and steps == pytest.approx(want_steps)
+
+
 def test_quality_on_held_out_labels(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     scored = quality.score_documents(docs, labels.where("doc_id % 2 = 0"))
