@@ -10,8 +10,6 @@ index holds a bounded part of the vocabulary and no word meets all others.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame

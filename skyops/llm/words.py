@@ -124,12 +124,6 @@ def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 _KEEP = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
-def hash_bytes(value: bytes) -> int:
-    """The hash that ``split_words`` gives a word of these bytes."""
-    data = np.frombuffer(value, np.uint8)
-    return int(hash_ranges(data, np.array([0]), np.array([len(data)]))[0])
-
-
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words and the first run of each text.
 
