@@ -68,8 +68,6 @@ def reconcile_keys(declared: DataFrame, supplied: DataFrame, pair: list[str], ke
 
 # A tag of an HTML element: its name, perhaps attributes, and the closing bracket.
 HTML_PATTERN = r"</?[A-Za-z][A-Za-z0-9-]*(?:\s[^<>]*)?/?>"
-AUDIT_CHECKS = ["invalid_json", "html_in_description", "update_not_in_past", "missing_parameters",
-                "parameter_without_value"]
 
 
 def _defined(json_text, field: str):

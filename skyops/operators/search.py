@@ -103,10 +103,6 @@ def filter_events(df: DataFrame, start: Column, end: Column, mask: int,
     return df.where(cond)
 
 
-def _like_literal(text: str) -> str:
-    return text.replace("\\", "\\\\").replace("%", "\\%").replace("_", "\\_")
-
-
 def find_by_name(df: DataFrame, name: Column | str, include_deleted: bool,
                  name_col: str = "name", state_col: str = "state",
                  deleted_state: str = "Deleted") -> DataFrame:
