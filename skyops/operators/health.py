@@ -53,3 +53,23 @@ def web_outages(results: DataFrame, period_seconds: int = 6 * 3600, least_locati
     return failures.join(runs, ["test_id", "period"]).groupBy("test_id", "run").agg(
         F.min("period").alias("outage_start"), (F.max("period") + width).alias("outage_end"),
         F.sum("failures").alias("failed_results"), F.count_distinct("location").alias("failed_locations")).drop("run")
+
+
+#: Severity of a cluster's fault -> its column in :func:`fault_table`.
+FAULT_COLUMNS = {"Unknown": "unknown", "Information": "information", "Degraded/Warning": "degraded", "Minor": "minor",
+                 "Major": "major", "Critical": "critical", "Fatal/NonRecoverable": "fatal"}
+
+
+def fault_table(health: DataFrame) -> DataFrame:
+    """Per cluster object, its faults of each severity side by side, with the latest one's time and reason.
+
+    ``health`` is the clusters' health report, of which only faults count.
+    Severities are compared ignoring case; any other, or none, is counted in
+    ``other_severity``. Of faults reported at the same time the last record counts.
+    """
+    severity, known = F.lower("severity"), [s.lower() for s in FAULT_COLUMNS]
+    latest = F.max(F.struct("reported", "record_id", "reason")).alias("_last")
+    faults = health.where(F.col("record_type") == "fault").groupBy("cluster_name", "level", "object_name").agg(
+        F.count("*").alias("faults"), *(F.count_if(severity == s.lower()).alias(name) for s, name in FAULT_COLUMNS.items()),
+        F.count_if(severity.isNull() | ~severity.isin(*known)).alias("other_severity"), latest)
+    return faults.select("*", F.col("_last.reported").alias("last_reported"), F.col("_last.reason").alias("last_reason")).drop("_last")

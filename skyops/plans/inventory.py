@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from skyops.operators import documents as D
 from skyops.operators import inventory as I
+from skyops.operators.health import FAULT_COLUMNS, fault_table
 from skyops.session import read_table, run_dir
 
 
@@ -315,3 +316,17 @@ hit AS (SELECT i.machine_id, i.nic_id, i.ips, o.g, port, priority, allows FROM i
 first AS (SELECT * FROM hit QUALIFY priority = min(priority) OVER (PARTITION BY machine_id, nic_id, ips, g, port))
 SELECT DISTINCT machine_id, nic_id, port, priority FROM first GROUP BY machine_id, nic_id, ips, g, port, priority HAVING bool_and(allows)
 """
+
+
+def cluster_fault_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Faults of every cluster object by severity, with the latest reason."""
+    return fault_table(read_table(spark, tables_dir, "cluster_health"))
+
+
+CLUSTER_FAULTS_SQL = """
+SELECT cluster_name, level, object_name, count(*) AS faults, """ + ", ".join(
+    f"count(*) FILTER (WHERE lower(severity) = '{s.lower()}')" for s in FAULT_COLUMNS) + """,
+       count(*) FILTER (WHERE severity IS NULL OR lower(severity) NOT IN (""" + ", ".join(f"'{s.lower()}'" for s in FAULT_COLUMNS) + """)),
+       max(reported), last(reason ORDER BY reported, record_id)
+FROM cluster_health WHERE record_type = 'fault' GROUP BY 1, 2, 3
+"""

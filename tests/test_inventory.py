@@ -17,6 +17,7 @@ CASES = [
     (P.disk_storage_accounts, P.DISK_ACCOUNTS_SQL),
     (P.machine_network_interfaces, P.INTERFACES_SQL),
     (P.unify_inventory, P.UNIFY_INVENTORY_SQL),
+    (P.cluster_fault_report, P.CLUSTER_FAULTS_SQL),
     (P.exposed_machines_report, P.EXPOSED_MACHINES_SQL),
     (P.split_resource_ids, P.SPLIT_RESOURCE_IDS_SQL),
 ]
