@@ -28,8 +28,8 @@ from skyops.llm.words import NOT_SPACE, blocks, mix, shingles, split_words
 
 #: Coordinates of a point, one byte each. A set with more runs in a group has all coordinates at their largest.
 GROUPS, LARGEST = 256, 255
-#: Sections looked at. Sets with up to about 60 differing runs have no more, so none of their links can be missed;
-#: with longer sets, a link at the very threshold is missed with a probability of some billionths.
+#: Sections looked at. At 80 per cent, sets of up to 116 runs have no more, so none of their links can be missed. Longer
+#: sets at the very threshold still share some twenty of them on average: less than one link in a billion is missed.
 SECTIONS = 64
 #: Points below one node, and points and searches that a task holds of one tree.
 FAN, CELL = 16, 4096
