@@ -35,17 +35,14 @@ def deal_by_bytes(ranges: DataFrame, size: Column, *by: str) -> DataFrame:
 
 
 def with_row_keys(stored: DataFrame) -> DataFrame:
-    """Each row of a table as read from Parquet files (``row``) with a whole number of its own (``row_key``).
+    """Each row of a table as read from Parquet files (``row``) with a whole number that tells it from others (``row_key``).
 
-    The number is the same at every read: it is made of the number of the row's
-    file and the row's place in it.
+    The number is a 64-bit hash of the row's file and its place in it, so it is
+    the same at every read.
     """
     place = stored.metadataColumn("_metadata")
-    rows = stored.select(F.struct(*(stored[f"`{c}`"] for c in stored.columns)).alias("row"),
-                         place["file_path"].alias("file"), place["row_index"].alias("place"))
-    files = sorted(r.file for r in rows.select("file").distinct().collect())
-    numbers = stored.sparkSession.createDataFrame(list(zip(files, range(len(files)))), "file string, number long")
-    return rows.join(numbers, "file").select((F.shiftleft("number", 40) + F.col("place")).alias("row_key"), "row")
+    return stored.select(F.xxhash64(place["file_path"], place["row_index"]).alias("row_key"),
+                         F.struct(*(stored[f"`{c}`"] for c in stored.columns)).alias("row"))
 
 
 def file_system(uri: str) -> tuple[fs.FileSystem, str]:
