@@ -13,13 +13,21 @@ from pyspark.sql import functions as F
 
 from skyops.llm import contamination, language, neardup, quality, queries
 from skyops.llm.pieces import encode_pieces
+from skyops.llm.sets import may_be_among
 from skyops.llm.store import stage, with_row_keys
 from skyops.session import read_table
 
 
 def _without(keyed: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``keyed`` whose row key is not among the rejected ones."""
-    return keyed.join(stage(rejected.select("row_key"), "rejected"), "row_key", "left_anti").select("row.*")
+    """The rows of ``keyed`` whose row key is not among the rejected ones.
+
+    Most rows are surely not, and stay where they are; only the others are
+    shuffled to be compared with the rejected keys.
+    """
+    rejected = stage(rejected.select("row_key"), "rejected")
+    marked = keyed.withColumn("doubtful", may_be_among(rejected.withColumnRenamed("row_key", "id"), "row_key"))
+    kept = marked.where("doubtful").join(rejected, "row_key", "left_anti")
+    return marked.where("not doubtful").select("row.*").union(kept.select("row.*"))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

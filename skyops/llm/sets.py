@@ -31,12 +31,8 @@ def slot(id_: str) -> Column:
     return F.pmod(F.xxhash64(id_), F.lit(SLOTS))
 
 
-def chooser(members: DataFrame) -> Callable[[pa.RecordBatch, int], pa.RecordBatch]:
-    """A filter for batches that keeps the rows of all ids in ``members``, given the column that holds their slots.
-
-    A bit for each hashed id of fixed total size says which texts to read, so
-    no text is shuffled; the few others that share a bit do no harm.
-    """
+def _filled_slots(members: DataFrame) -> Callable[[pa.Array], pa.Array]:
+    """Which slots belong to an id in ``members``: a bit for each, of fixed total size, sent to every executor."""
     slots = members.select((slot("id") + 1).alias("slot"))
     bits = np.zeros(SLOTS // 8, np.uint8)
     for row in slots.groupBy(F.bitmap_bucket_number("slot").alias("bucket")).agg(
@@ -44,11 +40,31 @@ def chooser(members: DataFrame) -> Callable[[pa.RecordBatch, int], pa.RecordBatc
         bits[(row.bucket - 1) * 4096:row.bucket * 4096] = np.frombuffer(row.bits, np.uint8)
     shared = members.sparkSession.sparkContext.broadcast(bits)
 
-    def choose(batch: pa.RecordBatch, column: int) -> pa.RecordBatch:
-        own = batch.column(column).to_numpy()
-        return batch.filter(pa.array((shared.value[own >> 3] >> (own & 7).astype(np.uint8) & 1).astype(bool)))
+    def filled(own: pa.Array) -> pa.Array:
+        own = own.to_numpy()
+        return pa.array((shared.value[own >> 3] >> (own & 7).astype(np.uint8) & 1).astype(bool))
+
+    return filled
+
+
+def chooser(members: DataFrame) -> Callable[[pa.RecordBatch, int], pa.RecordBatch]:
+    """A filter for batches that keeps the rows of all ids in ``members``, given the column that holds their slots.
+
+    A bit for each hashed id says which texts to read, so no text is shuffled;
+    the few others that share a bit do no harm.
+    """
+    filled = _filled_slots(members)
+    return lambda batch, column: batch.filter(filled(batch.column(column)))
+
+
+def may_be_among(members: DataFrame, id_: str) -> Column:
+    """False for rows whose id is surely not in ``members`` (``id``), true for all that are and a few others."""
+    filled = _filled_slots(members)
+
+    def test(own: pa.Array) -> pa.Array:
+        return filled(own)
 
-    return choose
+    return F.arrow_udf(test, "boolean")(slot(id_))
 
 
 def runs(batches: Iterable[pa.RecordBatch], keys: int) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,7 @@
 """Stages of the corpus pipeline. All texts are made up for the tests."""
 
 import corpus_pipeline
+from skyops.llm.sets import may_be_among
 from skyops.llm.store import stage
 
 SCHEMA = "doc_id long, text string, source string, lang string"
@@ -45,3 +46,10 @@ def test_all_stages_keep_odd_columns_and_rows(spark, tmp_path):
 
     docs.limit(0).write.mode("overwrite").parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_few_rows_are_compared_with_the_rejected(spark):
+    ids = spark.range(20_000)
+    picked = ids.where(may_be_among(ids.where("id % 100 = 0"), "id"))
+    assert picked.where("id % 100 = 0").count() == 200
+    assert picked.count() < 210
